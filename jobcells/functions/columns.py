@@ -71,6 +71,10 @@ def government_code(own_code: Column | str, lvl: Column | str) -> Column:
     return F.when(lvl == 1, F.lit("1001")).otherwise(F.concat(F.lit("0"), F.repeat(own_code, lvl - 1)))
 
 
+# A plain decimal number, optionally signed, with an optional exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_withheld_number(text: Column | str, withheld: str = "(D)") -> Column:
     """Census count text to a number: '(D)' (withheld) -> null, '1,234' -> 1234.
 
@@ -79,7 +83,8 @@ def parse_withheld_number(text: Column | str, withheld: str = "(D)") -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     cleaned = F.trim(F.regexp_replace(text, ",", ""))
-    return F.when(F.trim(text) == F.lit(withheld), F.lit(None).cast("double")).otherwise(cleaned.try_cast("double"))
+    numeric = cleaned.rlike(NUMBER_PATTERN)
+    return F.when((text != F.lit(withheld)) & numeric, cleaned.cast("double"))
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
