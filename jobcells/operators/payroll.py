@@ -324,3 +324,20 @@ def level_totals(area_cells: DataFrame) -> DataFrame:
         F.max("largest_firm").alias("largest_firm"),
         F.sum("total_firms").alias("total_firms"),
     )
+
+
+# Named columns kept from the state's payroll extract, followed by the Estab..Timeperiod range.
+EXTRACT_COLUMNS = ["county_fips", "Areaname", "Periodyear", "Ownership", "OwnershipDesc", "Code", "Title", "Avgemp"]
+
+
+def annual_extract(extract: DataFrame, first: str = "Estab", last: str = "Timeperiod", annual_period: str = "00") -> DataFrame:
+    """Annual rows of the state's payroll extract with the county taken from the area code.
+
+    Keeps ``Period == '00'``, derives ``county_fips`` as the last three
+    characters of ``Area`` and keeps the named columns plus every column from
+    ``first`` to ``last`` in file order (only the schema is inspected).
+    """
+    cols = extract.columns
+    span = cols[cols.index(first): cols.index(last) + 1]
+    annual = extract.where(F.col("Period") == annual_period).withColumn("county_fips", F.substring(F.col("Area"), -3, 3))
+    return annual.select(*EXTRACT_COLUMNS, *[c for c in span if c not in EXTRACT_COLUMNS])
