@@ -82,7 +82,7 @@ def parse_withheld_number(text: Column | str, withheld: str = "(D)") -> Column:
     is not a number becomes null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    cleaned = F.trim(F.regexp_replace(text, ",", ""))
+    cleaned = F.regexp_replace(F.regexp_replace(text, ",", ""), r"^\s+|\s+$", "")
     numeric = cleaned.rlike(NUMBER_PATTERN)
     return F.when((text != F.lit(withheld)) & numeric, cleaned.cast("double"))
 

@@ -80,15 +80,27 @@ def clean_establishment_quarters(quarters: DataFrame) -> DataFrame:
     )
 
 
-def current_quarter_versions(quarters: DataFrame, copartition: bool = True) -> DataFrame:
-    """The latest-received row of each (account, unit, year, quarter); all columns unchanged.
+# Columns the annual roll-up needs from a quarterly record.
+ANNUAL_INPUT_COLUMNS = [
+    "UI_ACCT_NUM", "RUN", "YEAR", "Quarter", "received_at", "naics", "OWN_CODE", "CNTY", "LGLNM", "TRDNM",
+    "PL_ADD1", "PL_ADD2", "PL_CITY", "PL_STATE", "PL_ZIP", "M1EMP", "M2EMP", "M3EMP", "TOTAL_WAGES", "TAX_WAGES",
+]
+
+
+def current_quarter_versions(
+    quarters: DataFrame, copartition: bool = True, columns: list[str] | None = None
+) -> DataFrame:
+    """The latest-received row of each (account, unit, year, quarter); columns unchanged.
 
     Rows sharing a key and ``received_at`` are identical copies, so the choice
-    is unique.  ``max_by`` keeps this an ordinary aggregation.  With
+    is unique.  ``max_by`` keeps this an ordinary aggregation.  ``columns``
+    narrows the rows first (the scan then reads only those columns).  With
     ``copartition`` the records are hash partitioned on (establishment id,
-    year) first, so the annual roll-up that usually follows needs no second
-    shuffle of the raw records.
+    year) first, so the annual roll-up that usually follows, and the union
+    with the legacy file, need no second shuffle of the records.
     """
+    if columns is not None:
+        quarters = quarters.select(*columns)
     cols = quarters.columns
     others = [c for c in cols if c not in QUARTER_KEY]
     df = quarters.withColumn("_seasid", establishment_id("UI_ACCT_NUM", "RUN"))
@@ -159,8 +171,17 @@ def legacy_establishment_years(legacy: DataFrame) -> DataFrame:
     )
 
 
-def stack_establishment_eras(quarterly_years: DataFrame, legacy_years: DataFrame) -> DataFrame:
-    """Union of the two eras; rows identical in every column appear once."""
+def stack_establishment_eras(
+    quarterly_years: DataFrame, legacy_years: DataFrame, copartition: bool = False
+) -> DataFrame:
+    """Union of the two eras; rows identical in every column appear once.
+
+    With ``copartition`` the legacy rows are hash partitioned on (id, year)
+    like the quarterly establishment years, so the union keeps that
+    partitioning and the distinct needs no shuffle of its own.
+    """
+    if copartition:
+        legacy_years = legacy_years.repartition("seasid", "year")
     return quarterly_years.unionByName(legacy_years).distinct()
 
 
@@ -193,8 +214,8 @@ ESTABLISHMENT_YEAR_COLUMNS = [
 def establishment_years(quarters: DataFrame, legacy: DataFrame, tree: DataFrame, editions: Iterable[int]) -> DataFrame:
     """Classified annual establishment listing: current quarterly versions annualized,
     stacked on the legacy annual file, with each code's industry ancestors."""
-    quarterly = annualize_quarters(current_quarter_versions(quarters))
-    stacked = stack_establishment_eras(quarterly, legacy_establishment_years(legacy))
+    quarterly = annualize_quarters(current_quarter_versions(quarters, columns=ANNUAL_INPUT_COLUMNS))
+    stacked = stack_establishment_eras(quarterly, legacy_establishment_years(legacy), copartition=True)
     return attach_industry_hierarchy(stacked, tree, editions).select(*ESTABLISHMENT_YEAR_COLUMNS)
 
 

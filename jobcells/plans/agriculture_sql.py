@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) for the farm census jobs; used by the tests only."""
 
-_NUM = """CASE WHEN {v} = '(D)' THEN NULL
-     WHEN regexp_full_match(trim(replace({v}, ',', '')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
-     THEN CAST(trim(replace({v}, ',', '')) AS DOUBLE) END"""
+_NUM = r"""CASE WHEN {v} = '(D)' THEN NULL
+     WHEN regexp_full_match(regexp_replace(replace({v}, ',', ''), '^\s+|\s+$', '', 'g'),
+                            '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+     THEN CAST(regexp_replace(replace({v}, ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END"""
 
 FARM_OPERATORS_SQL = """
 WITH k AS (

@@ -127,15 +127,18 @@ def duplicate_cell_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_cell_keys(EstimatesRun(spark, tables_dir).area_cells())
 
 
-DEFAULT_CUTOFF = "2025-03-31 23:59:59"
+DEFAULT_CUTOFF = "2025-03-31T23:59:59Z"
 
 
 def compare_vintages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Current public jobs table against the one the records landed by ``cutoff`` (UTC) give."""
+    """Current public jobs table against the one the records landed by ``cutoff`` give.
+
+    The cutoff carries its zone ('Z' = UTC), so it names the same instant in any session time zone.
+    """
     from jobcells.operators import quality
 
     current = EstimatesRun(spark, tables_dir)
     landed = current.tables.establishment_quarters
-    prior_rows = landed.where(F.col("received_at") <= F.to_timestamp(F.lit(cutoff)))
+    prior_rows = landed.where(F.col("received_at") <= F.lit(cutoff).cast("timestamp"))
     prior = EstimatesRun(spark, tables_dir, quarters=prior_rows)
     return quality.compare_releases(current.release(), prior.release(), ["year", "area_id", "ind_code"], "jobs")

@@ -278,3 +278,43 @@ WHERE EXISTS (SELECT 1 FROM flags p WHERE p.year = m.year AND p.ind_code = m.ind
               AND p.area_id = m.parent_id AND NOT p.final_flag)
 GROUP BY 1, 2, 3
 HAVING sum(CASE WHEN m.final_flag THEN 1 ELSE 0 END) = 1"""
+
+
+def _release_sql(quarters_filter: str = "") -> str:
+    """The public jobs table, with the quarterly records optionally restricted."""
+    ctes = _LISTING_CTES
+    if quarters_filter:
+        ctes = ctes.replace("FROM establishment_quarters)", f"FROM establishment_quarters WHERE {quarters_filter})", 1)
+    return f"""WITH {ctes}, {_PROPRIETOR_CTES}, {_DISCLOSURE_CTES}
+SELECT year, right(area_id, 3) AS area_id, ind_code, final_jobs AS jobs FROM flags WHERE year >= 2001"""
+
+
+COMPARE_VINTAGES_SQL = f"""
+SELECT coalesce(c.year, p.year) AS year, coalesce(c.area_id, p.area_id) AS area_id,
+       coalesce(c.ind_code, p.ind_code) AS ind_code, c.jobs AS jobs_current, p.jobs AS jobs_prior,
+       c.jobs - p.jobs AS diff, c.year IS NOT NULL AS in_current, p.year IS NOT NULL AS in_prior
+FROM ({_release_sql()}) c
+FULL OUTER JOIN ({_release_sql("received_at <= TIMESTAMPTZ '2025-03-31 23:59:59+00'")}) p
+  ON c.year = p.year AND c.area_id IS NOT DISTINCT FROM p.area_id AND c.ind_code = p.ind_code"""
+
+NOWCAST_PROPRIETORS_TO_LATEST_SQL = f"""WITH RECURSIVE {_LISTING_CTES}, {_PROPRIETOR_CTES},
+g AS (SELECT year, area_type, area_id, naics, max(ws_change) AS g FROM growth GROUP BY ALL),
+bounds AS (SELECT (SELECT max(year) FROM prop_area) AS y, (SELECT max(year) FROM area_cells) AS l),
+steps AS (
+  SELECT year, area_type, area_id, lvl, naics, CAST(prop AS DOUBLE) AS prop, CAST(inc AS DOUBLE) AS inc, f_prop, f_inc
+  FROM prop_area WHERE year = (SELECT y FROM bounds) AND naics <> '10'
+  UNION ALL
+  SELECT s.year + 1, s.area_type, s.area_id, s.lvl, s.naics, s.prop * (1 + coalesce(g.g, 0)),
+         s.inc * (1 + coalesce(g.g, 0)), s.f_prop, s.f_inc
+  FROM steps s LEFT JOIN g ON g.year = s.year + 1 AND g.area_type = s.area_type AND g.area_id = s.area_id
+                          AND g.naics = s.naics
+  WHERE s.year < (SELECT l FROM bounds)
+),
+advanced AS (SELECT * FROM steps WHERE year > (SELECT y FROM bounds))
+SELECT year, area_type, area_id, lvl, naics, CAST(prop AS DOUBLE) AS prop, CAST(inc AS DOUBLE) AS inc, f_prop, f_inc
+FROM prop_area
+UNION ALL SELECT * FROM advanced
+UNION ALL
+SELECT year, area_type, area_id, 0, '10', coalesce(sum(prop) FILTER (WHERE lvl = 2), 0.0),
+       coalesce(sum(inc) FILTER (WHERE lvl = 2), 0.0), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)
+FROM advanced GROUP BY year, area_type, area_id"""

@@ -48,7 +48,13 @@ def materialize(
     partition_by: Sequence[str] = (),
     reuse: bool = True,
 ) -> DataFrame:
-    """Write ``build()`` to ``path`` unless a complete copy is there; return the table read back."""
+    """Write ``build()`` to ``path`` unless a complete copy is there; return the table read back.
+
+    The read uses the built frame's schema, so no pass over file footers is needed.
+    """
+    df = build()
     if not (reuse and is_complete(spark, path)):
-        write_table(build(), path, partition_by)
-    return spark.read.parquet(path)
+        write_table(df, path, partition_by)
+    if partition_by:
+        return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
