@@ -1,0 +1,23 @@
+"""Joins against dimension tables: broadcast only behind a checked size.
+
+Crosswalks (industry tree, area membership, labels) are small at any scale
+of the fact tables, but their size is still checked before a broadcast
+hint is given.  Beyond the limit the hint is left out and the planner picks
+a shuffle join, so an unexpectedly large dimension slows a job down instead
+of exhausting executor memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row count up to which a dimension is broadcast.  Dimension rows are a few short codes wide,
+# so this keeps a broadcast well under a hundred megabytes.
+DIMENSION_ROW_LIMIT = 1_000_000
+
+
+def dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows (counted, never collected)."""
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

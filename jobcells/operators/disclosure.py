@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobcells.operators.dimensions import dimension
+
 SHARE = 0.8
 MIN_FIRMS = 3
 TOLERANCE = 1.0
@@ -190,7 +192,7 @@ def margin_disclosure_check(flags: DataFrame, membership: DataFrame) -> DataFram
     For each parent area with its own cell unmasked, count the member county
     cells of the same year and industry; report when exactly one is masked.
     """
-    bridge = F.broadcast(county_parents(membership))
+    bridge = dimension(county_parents(membership))
     members = flags.join(bridge, flags["area_id"] == bridge["county_area_id"]).select(
         "year", "ind_code", "parent_id", "county_area_id", "final_flag"
     )
@@ -232,7 +234,7 @@ def iterative_suppression(
             F.when(F.col("primary_flag"), F.lit(0)).cast("int").alias("mask_round"),
         )
     )
-    bridge = F.broadcast(county_parents(membership))
+    bridge = dimension(county_parents(membership))
     order = smallest_first("ind_code", "area_id")
     for rnd in range(1, max_rounds + 1):
         # (a) groups of one area, level and year

@@ -5,10 +5,11 @@ The chain is
     current versions -> establishment years -> ownership cells -> county cells -> area cells
 
 and each step is one aggregation.  The quarterly records are by far the
-largest input; they are shuffled exactly once, hash partitioned on
-(establishment id, year), which serves both the "latest version of each
-quarter" step and the annual roll-up.  Everything after that works on
-aggregates that are orders of magnitude smaller.
+largest input.  Every step is an ordinary ``groupBy`` whose partial
+aggregate runs map-side, so repeated copies of a record, or one county or
+employer holding a large share of the rows, collapse to one row per task
+before anything crosses the network.  Everything after the annual roll-up
+works on aggregates that are orders of magnitude smaller.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from jobcells.functions.columns import (
     half_even_count,
     monthly_jobs_share,
 )
+from jobcells.operators.dimensions import dimension
 
 QUARTER_KEY = ["UI_ACCT_NUM", "RUN", "YEAR", "Quarter"]
 
@@ -88,16 +90,19 @@ ANNUAL_INPUT_COLUMNS = [
 
 
 def current_quarter_versions(
-    quarters: DataFrame, copartition: bool = True, columns: list[str] | None = None
+    quarters: DataFrame, copartition: bool = False, columns: list[str] | None = None
 ) -> DataFrame:
     """The latest-received row of each (account, unit, year, quarter); columns unchanged.
 
     Rows sharing a key and ``received_at`` are identical copies, so the choice
     is unique.  ``max_by`` keeps this an ordinary aggregation.  ``columns``
-    narrows the rows first (the scan then reads only those columns).  With
-    ``copartition`` the records are hash partitioned on (establishment id,
-    year) first, so the annual roll-up that usually follows, and the union
-    with the legacy file, need no second shuffle of the records.
+    narrows the rows first (the scan then reads only those columns).
+
+    By default the aggregate runs map-side first, which collapses copies of a
+    record before the shuffle.  ``copartition`` instead hash partitions the
+    raw records on (establishment id, year), which lets the annual roll-up
+    reuse the partitioning (one shuffle instead of two) but gives up that
+    map-side collapse; use it only where copies are known to be few.
     """
     if columns is not None:
         quarters = quarters.select(*columns)
@@ -200,7 +205,7 @@ def attach_industry_hierarchy(
     """
     dim = tree.select(F.col("naics_year"), F.col("naics6_code").alias(code_col), *ANCESTOR_COLUMNS)
     return listing.withColumn("naics_year", edition_for_year("year", editions)).join(
-        F.broadcast(dim), ["naics_year", code_col], "inner"
+        dimension(dim), ["naics_year", code_col], "inner"
     )
 
 
@@ -215,7 +220,7 @@ def establishment_years(quarters: DataFrame, legacy: DataFrame, tree: DataFrame,
     """Classified annual establishment listing: current quarterly versions annualized,
     stacked on the legacy annual file, with each code's industry ancestors."""
     quarterly = annualize_quarters(current_quarter_versions(quarters, columns=ANNUAL_INPUT_COLUMNS))
-    stacked = stack_establishment_eras(quarterly, legacy_establishment_years(legacy), copartition=True)
+    stacked = stack_establishment_eras(quarterly, legacy_establishment_years(legacy))
     return attach_industry_hierarchy(stacked, tree, editions).select(*ESTABLISHMENT_YEAR_COLUMNS)
 
 
@@ -298,7 +303,7 @@ def area_rollup(
     only, where its records duplicate county records.
     """
     kept = cells.where(~((F.col("county_fips") == skip_county) & (F.col("year") == skip_year)))
-    joined = kept.join(F.broadcast(membership.select("county_fips", "area_type", "area_id")), "county_fips", "inner")
+    joined = kept.join(dimension(membership.select("county_fips", "area_type", "area_id")), "county_fips", "inner")
     return joined.groupBy("year", "lvl", "area_type", "area_id", "naics").agg(
         half_even_count(F.sum("employment")).alias("employment"),
         F.sum("wages").alias("wages"),
@@ -326,9 +331,9 @@ def private_sector_cells(quarters: DataFrame, tree: DataFrame, membership: DataF
     )
     sectors = tree.select("naics_year", "naics6_code", F.col("sector_code").alias("naics"))
     classified = est.withColumn("naics_year", edition_for_year("year", editions)).join(
-        F.broadcast(sectors), ["naics_year", "naics6_code"], "inner"
+        dimension(sectors), ["naics_year", "naics6_code"], "inner"
     )
-    in_areas = classified.join(F.broadcast(membership.select("county_fips", "area_type", "area_id")), "county_fips")
+    in_areas = classified.join(dimension(membership.select("county_fips", "area_type", "area_id")), "county_fips")
     return in_areas.groupBy("year", "area_type", "area_id", "naics").agg(
         half_even_count(F.sum("jobs")).alias("employment"),
         F.sum("wages").alias("wages"),

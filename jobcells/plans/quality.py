@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcells.operators import frames, payroll, quality, validation
+from jobcells.operators.dimensions import dimension
 from jobcells.plans.run import EstimatesRun
 from jobcells.session import new_work_dir
 from jobcells.sources.stages import write_table
@@ -101,7 +102,7 @@ def approx_distinct_establishments(spark: SparkSession, tables_dir: str, rsd: fl
     q = t.establishment_quarters.where(payroll.usable_quarter() & payroll.usable_county())
     rows = q.select(F.col("YEAR").alias("year"), F.col("CNTY").alias("county_fips"),
                     F.concat_ws("", "UI_ACCT_NUM", "RUN").alias("seasid"))
-    areas = F.broadcast(t.area_counties.select("county_fips", "area_type", "area_id"))
+    areas = dimension(t.area_counties.select("county_fips", "area_type", "area_id"))
     return rows.join(areas, "county_fips").groupBy("year", "area_type", "area_id").agg(
         F.approx_count_distinct("seasid", rsd).cast("double").alias("establishments")
     )

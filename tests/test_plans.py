@@ -19,11 +19,20 @@ def test_sector_cells_broadcast_dimensions_and_push_filters(spark, small_dir):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
 
 
-def test_quarterly_records_are_shuffled_once(spark, small_dir):
+def test_quarterly_records_combine_map_side_before_each_shuffle(spark, small_dir):
     t = Landed(spark, small_dir)
-    annual = payroll.annualize_quarters(payroll.current_quarter_versions(t.establishment_quarters))
-    text = annual._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Exchange hashpartitioning") == 1
+    current = payroll.current_quarter_versions(t.establishment_quarters, columns=payroll.ANNUAL_INPUT_COLUMNS)
+    text = plan_text(payroll.annualize_quarters(current))
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "partial_max_by" in text and "partial_sum" in text
+    scan = [line for line in text.splitlines() if "ReadSchema" in line][0]
+    assert "LATITUDE" not in scan and "EIN" not in scan
+
+
+def test_copartitioned_roll_up_shuffles_raw_records_once(spark, small_dir):
+    t = Landed(spark, small_dir)
+    current = payroll.current_quarter_versions(t.establishment_quarters, copartition=True)
+    assert plan_text(payroll.annualize_quarters(current)).count("Exchange hashpartitioning") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
