@@ -90,3 +90,59 @@ def compare_releases(current: DataFrame, prior: DataFrame, keys: Sequence[str],
         F.coalesce(F.col("_in_c"), F.lit(False)).alias("in_current"),
         F.coalesce(F.col("_in_p"), F.lit(False)).alias("in_prior"),
     )
+
+
+PUBLISHED_AREA_TYPES = ("county", "state")
+DRIFT_KEY = ["year", "area_id", "own_code", "industry_code"]
+
+
+def published_drift(
+    combined: DataFrame,
+    published: DataFrame,
+    area_types: Sequence[str] = PUBLISHED_AREA_TYPES,
+    tolerance: float = 1.0,
+) -> DataFrame:
+    """Payroll job estimates against the already public annual averages, cell by cell.
+
+    Cells are keyed as the public table keys them: the all-industry total is ownership '0', the
+    level-2 government cells '01'-'03' are ownerships '1'-'3' over all industries ('10'), and the
+    other level-2 cells are private sectors (ownership '5').  Estimates of the area types the public
+    table covers are joined full outer to the public figures of the estimated years, so a cell only
+    one side holds is reported too.  ``drifted`` is true when the two differ by more than
+    ``tolerance`` jobs and null when a side is missing; ``rel_diff`` is null when the public figure
+    is 0 or missing.
+    """
+    lvl, naics = F.col("lvl"), F.col("naics")
+    total = (lvl == 0) & (naics == "10")
+    gov = (lvl == 2) & naics.isin("01", "02", "03")
+    estimates = combined.where(F.col("area_type").isin(*area_types) & (total | (lvl == 2))).select(
+        "year",
+        "area_type",
+        "area_id",
+        F.when(total, F.lit("0")).when(gov, F.substring(naics, 2, 1)).otherwise(F.lit("5")).alias("own_code"),
+        F.when(gov, F.lit("10")).otherwise(naics).alias("industry_code"),
+        F.col("ws").cast("double").alias("payroll_jobs"),
+        F.lit(True).alias("_in_estimates"),
+    )
+    # The estimated years are a calendar (a few dozen values), so the semi join broadcasts them.
+    years = F.broadcast(estimates.select("year").distinct())
+    public = published.join(years, "year", "left_semi").select(
+        "year",
+        F.col("area_fips").alias("area_id"),
+        "own_code",
+        "industry_code",
+        F.col("annual_avg_emplvl").alias("published"),
+        F.lit(True).alias("_in_published"),
+    )
+    diff = F.col("payroll_jobs") - F.col("published")
+    return estimates.join(public, DRIFT_KEY, "full_outer").select(
+        *DRIFT_KEY,
+        "area_type",
+        "payroll_jobs",
+        "published",
+        diff.alias("diff"),
+        F.try_divide(diff, F.col("published")).alias("rel_diff"),
+        (F.abs(diff) > F.lit(tolerance)).alias("drifted"),
+        F.coalesce(F.col("_in_estimates"), F.lit(False)).alias("in_estimates"),
+        F.coalesce(F.col("_in_published"), F.lit(False)).alias("in_published"),
+    )

@@ -127,6 +127,14 @@ def duplicate_cell_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_cell_keys(EstimatesRun(spark, tables_dir).area_cells())
 
 
+def published_cell_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payroll estimates against the public annual averages per area, ownership and sector."""
+    from jobcells.operators import quality
+
+    run = EstimatesRun(spark, tables_dir)
+    return quality.published_drift(run.combined(), run.tables.published_cells)
+
+
 DEFAULT_CUTOFF = "2025-03-31T23:59:59Z"
 
 

@@ -207,6 +207,28 @@ FROM combined c JOIN area_counties a ON a.county_fips = right(c.area_id, 3) AND
 WHERE c.area_type = 'county'
 GROUP BY 1, 2, 3, 4"""
 
+PUBLISHED_CELL_DRIFT_SQL = f"""WITH {_LISTING_CTES}, {_PROPRIETOR_CTES},
+est AS (
+  SELECT year, area_type, area_id,
+         CASE WHEN lvl = 0 THEN '0' WHEN naics IN ('01', '02', '03') THEN substr(naics, 2, 1) ELSE '5' END AS own_code,
+         CASE WHEN lvl = 2 AND naics IN ('01', '02', '03') THEN '10' ELSE naics END AS industry_code,
+         CAST(ws AS DOUBLE) AS payroll_jobs
+  FROM combined
+  WHERE area_type IN ('county', 'state') AND ((lvl = 0 AND naics = '10') OR lvl = 2)
+),
+pub AS (
+  SELECT year, area_fips AS area_id, own_code, industry_code, annual_avg_emplvl AS published
+  FROM published_cells WHERE year IN (SELECT year FROM est)
+)
+SELECT coalesce(e.year, p.year) AS year, coalesce(e.area_id, p.area_id) AS area_id,
+       coalesce(e.own_code, p.own_code) AS own_code, coalesce(e.industry_code, p.industry_code) AS industry_code,
+       e.area_type, e.payroll_jobs, p.published, e.payroll_jobs - p.published AS diff,
+       CASE WHEN p.published <> 0 THEN (e.payroll_jobs - p.published) / p.published END AS rel_diff,
+       abs(e.payroll_jobs - p.published) > 1 AS drifted,
+       e.year IS NOT NULL AS in_estimates, p.year IS NOT NULL AS in_published
+FROM est e FULL OUTER JOIN pub p
+  ON e.year = p.year AND e.area_id = p.area_id AND e.own_code = p.own_code AND e.industry_code = p.industry_code"""
+
 _DISCLOSURE_CTES = """
 scoped AS (
   SELECT year, area_type, area_id,

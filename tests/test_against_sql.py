@@ -15,7 +15,7 @@ JOBS = {
         "wage_salary_estimates", "growth_rate", "level_totals", "duplicate_cell_keys", "proprietor_county_cells",
         "proprietor_area_cells", "nowcast_proprietors", "combined_job_estimates", "region_rollup",
         "suppression_flags", "release_jobs", "suppressed_totals", "margin_disclosure_check",
-        "compare_vintages", "nowcast_proprietors_to_latest",
+        "compare_vintages", "nowcast_proprietors_to_latest", "published_cell_drift",
     ],
     "forecast": [
         "forecast_jobs_matrix", "export_by_area_level", "demographic_drivers", "commuting_drivers",
