@@ -23,7 +23,7 @@ JOBS = {
     ],
     "agriculture": [
         "farm_operators", "farm_workers", "parse_withheld_number", "complete_panel", "interpolate_linear",
-        "fill_down_up",
+        "fill_down_up", "farm_employment", "add_farm_jobs",
     ],
     "loading": [
         "ingest_establishment_quarters", "ingest_legacy_establishments", "ingest_farm_census",
@@ -53,6 +53,9 @@ ODD_CASES = [
     ("estimates", "margin_disclosure_check"),
     ("forecast", "forecast_jobs_matrix"),
     ("agriculture", "fill_down_up"),
+    ("agriculture", "farm_employment"),
+    ("agriculture", "add_farm_jobs"),
+    ("estimates", "published_cell_drift"),
     ("loading", "upsert_quarter_corrections"),
     ("quality", "quarantine_bad_quarters"),
     ("streaming", "streaming_payroll_cells"),
