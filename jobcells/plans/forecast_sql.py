@@ -110,3 +110,21 @@ FROM indicator_observations
 WHERE source IN ('macro', 'vendor') AND realtime_end = DATE '9999-12-31'
 GROUP BY source, series_id, year(date)"""
 
+
+# One column per 1 January from 1990 through 2055, named yyyy-MM-dd.
+_MATRIX_COLUMNS = ",\n       ".join(
+    f"max(CASE WHEN date = DATE '{y}-01-01' THEN value END) AS \"{y}-01-01\"" for y in range(1990, 2056)
+)
+
+MACRO_INDICATOR_MATRIX_SQL = f"""
+WITH annual AS ({ANNUAL_INDICATOR_SERIES_SQL}),
+lab AS (
+  SELECT DISTINCT series_id, coalesce(var, CASE WHEN ind IS NOT NULL THEN 'jobs_' || ind || '_us' END) AS var
+  FROM series_labels
+  WHERE series_id IS NOT NULL AND coalesce(var, CASE WHEN ind IS NOT NULL THEN 'jobs_' || ind || '_us' END) IS NOT NULL
+)
+SELECT a.source, a.series_id, l.var,
+       {_MATRIX_COLUMNS}
+FROM annual a JOIN lab l ON a.series_id = l.series_id
+WHERE year(a.date) >= 1990
+GROUP BY a.source, a.series_id, l.var"""

@@ -19,7 +19,7 @@ JOBS = {
     ],
     "forecast": [
         "forecast_jobs_matrix", "export_by_area_level", "demographic_drivers", "commuting_drivers",
-        "series_id_grid", "county_labour_series", "annual_indicator_series",
+        "series_id_grid", "county_labour_series", "annual_indicator_series", "macro_indicator_matrix",
     ],
     "agriculture": [
         "farm_operators", "farm_workers", "parse_withheld_number", "complete_panel", "interpolate_linear",
