@@ -141,6 +141,43 @@ def test_masked_cells_lose_jobs(spark):
     assert got == {"a": None, "b": None, "c": 30.0}
 
 
+def test_published_drift_keys_cells_as_the_public_table_does(spark):
+    from jobcells.operators import quality
+
+    combined = spark.createDataFrame(
+        [
+            (2020, 0, "county", "59001", "10", 100),  # all-industry total, ownership 0
+            (2020, 2, "county", "59001", "02", 40),  # state government cell, public under industry 10
+            (2020, 2, "county", "59001", "23", 30),  # private sector with a public figure of 0
+            (2020, 2, "county", "59001", "44", 5),  # private sector with no public figure
+            (2020, 3, "county", "59001", "236", 9),  # level 3 is out of scope
+            (2020, 2, "region", "R01", "23", 30),  # regions have no public figures
+        ],
+        "year int, lvl int, area_type string, area_id string, naics string, ws long",
+    )
+    published = spark.createDataFrame(
+        [
+            ("59001", "0", "10", 2020, 100.5),
+            ("59001", "2", "10", 2020, 38.0),
+            ("59001", "5", "23", 2020, 0.0),
+            ("59001", "5", "72", 2020, 7.0),  # published only
+            ("59001", "5", "72", 1999, 7.0),  # a year without estimates
+        ],
+        "area_fips string, own_code string, industry_code string, year int, annual_avg_emplvl double",
+    )
+    rows = {
+        (r.own_code, r.industry_code): (r.payroll_jobs, r.published, r.diff, r.rel_diff, r.drifted, r.in_estimates, r.in_published)
+        for r in quality.published_drift(combined, published).collect()
+    }
+    assert rows == {
+        ("0", "10"): (100.0, 100.5, -0.5, -0.5 / 100.5, False, True, True),
+        ("2", "10"): (40.0, 38.0, 2.0, 2.0 / 38.0, True, True, True),
+        ("5", "23"): (30.0, 0.0, 30.0, None, True, True, True),
+        ("5", "44"): (5.0, None, None, None, None, True, False),
+        ("5", "72"): (None, 7.0, None, None, None, False, True),
+    }
+
+
 def test_iterative_suppression_protects_county_margins(spark, scratch_dir):
     # County 59001 has one masked cell in industry 'x'; its region total is public, so the
     # smallest other member county cell of 'x' must be masked too.
