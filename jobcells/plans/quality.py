@@ -92,19 +92,23 @@ def quarantine_bad_quarters(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/quarantined")
 
 
-def approx_distinct_establishments(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate count of distinct establishments per year and area (HyperLogLog++, ``rsd`` relative error).
-
-    Sketches are built map-side and merged, so a statewide area holding most
-    records costs no more than any other.
+def approx_distinct_establishments(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate count of distinct establishments per year and area (HyperLogLog sketches).
+
+    Each usable record updates one sketch of its (year, county), built map-side and merged, so
+    a county holding most records costs no more than any other.  The county sketches (one per
+    county and year, a few kilobytes each) are then unioned into every area the county belongs
+    to, so the raw records are never multiplied by the number of areas.  ``lg_config_k`` = 14
+    gives about 0.8% relative standard error; small counts are kept exactly.
     """
     t = Landed(spark, tables_dir)
     q = t.establishment_quarters.where(payroll.usable_quarter() & payroll.usable_county())
-    rows = q.select(F.col("YEAR").alias("year"), F.col("CNTY").alias("county_fips"),
-                    F.concat_ws("", "UI_ACCT_NUM", "RUN").alias("seasid"))
+    county_sketches = q.groupBy(F.col("YEAR").alias("year"), F.col("CNTY").alias("county_fips")).agg(
+        F.hll_sketch_agg(F.concat_ws("", "UI_ACCT_NUM", "RUN"), lg_config_k).alias("_sketch")
+    )
     areas = dimension(t.area_counties.select("county_fips", "area_type", "area_id"))
-    return rows.join(areas, "county_fips").groupBy("year", "area_type", "area_id").agg(
-        F.approx_count_distinct("seasid", rsd).cast("double").alias("establishments")
+    return county_sketches.join(areas, "county_fips").groupBy("year", "area_type", "area_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("establishments")
     )
 
 
