@@ -40,3 +40,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(df)
     scan = [line for line in text.splitlines() if "establishment_quarters" in line and "ReadSchema" in line]
     assert scan and "LGLNM" not in scan[0] and "LATITUDE" not in scan[0]
+
+
+def test_distinct_establishments_sketch_counties_before_areas(spark, small_dir):
+    from jobcells.plans import quality
+
+    text = plan_text(quality.approx_distinct_establishments(spark, small_dir))
+    # Raw records feed one partial sketch per (year, county); only sketches meet the area bridge.
+    assert "partial_hll_sketch_agg" in text and "partial_hll_union_agg" in text
+    join = text.index("BroadcastHashJoin")
+    assert text.index("hll_sketch_agg", join) > join
+    assert "SortMergeJoin" not in text
