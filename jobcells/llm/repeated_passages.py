@@ -51,7 +51,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class Symbols:
-    """A sequence of symbols: names, characters covered, first and last word that decide them; ``wall`` between documents."""
+    """A sequence of symbols: names, sizes, first and last word that decide them; ``wall`` between documents."""
 
     def __init__(self, name, size, first, last, wall):
         self.name, self.size, self.first, self.last, self.wall = name, size, first, last, wall
@@ -63,9 +63,9 @@ class Symbols:
         name = self.name[start]
         name = np.where(count > 1, _mix(name + count.astype(U) * U(0x9E3779B97F4A7C15)), name)
         size, wall = np.add.reduceat(self.size, start), self.wall[start]
-        first, last = self.first[start], self.last[start + count - 1]
-        # a run ends where its neighbours differ, so they decide it too
-        first, last = np.append(first[:1], first[:-1]), np.append(last[1:], last[-1:])
+        # the symbols beside a run tell where it ends, so they decide it too
+        first = np.where(start > 0, self.first[start - 1], -1)
+        last = self.last[np.minimum(start + count, len(self.last) - 1)]
 
         right = (_mix(name + U(number)) & U(1)).astype(bool)
         pair = np.append(~right[:-1] & right[1:] & ~wall[:-1] & ~wall[1:], False)
