@@ -11,6 +11,7 @@ so every rule is a window over one hash partitioning, never a self join.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -49,15 +50,20 @@ def disclosure_scope(combined: DataFrame) -> DataFrame:
 
 
 def attach_published(cells: DataFrame, published: DataFrame) -> DataFrame:
-    """Add the already public annual average on (year, area, ownership, industry); null if none."""
+    """Add the already public annual average on (year, area, ownership, industry); null if none.
+
+    The public table keeps the total and the governments under industry '10'.
+    """
     pub = published.select(
         "year",
         F.col("area_fips").alias("area_id"),
         "own_code",
-        F.col("industry_code").alias("ind_code"),
+        F.col("industry_code").alias("_public_code"),
         F.col("annual_avg_emplvl").alias("published"),
     )
-    return cells.join(pub, ["year", "area_id", "own_code", "ind_code"], "left")
+    code = F.when(F.col("own_code").isin("0", "1", "2", "3"), F.lit("10")).otherwise(F.col("ind_code"))
+    cells = cells.withColumn("_public_code", code)
+    return cells.join(pub, ["year", "area_id", "own_code", "_public_code"], "left").drop("_public_code")
 
 
 def sensitive(jobs: F.Column, largest: F.Column, firms: F.Column, share: float = SHARE, min_firms: int = MIN_FIRMS) -> F.Column:
@@ -215,7 +221,6 @@ def iterative_suppression(
     flags: DataFrame,
     membership: DataFrame,
     keep: Callable[[DataFrame], DataFrame],
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Repeat complementary suppression until no group or county-to-area margin is left with one masked cell.
 
@@ -236,7 +241,7 @@ def iterative_suppression(
     )
     bridge = dimension(county_parents(membership))
     order = smallest_first("ind_code", "area_id")
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):
         # (a) groups of one area, level and year
         w_all = Window.partitionBy(*GROUP)
         w_rank = Window.partitionBy(*GROUP).orderBy(F.col("masked").asc(), *order)

@@ -8,11 +8,16 @@ directory.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcells.operators import disclosure, payroll, proprietors
+from jobcells.plans.loading import RELEASE_SCHEMA
 from jobcells.plans.run import EstimatesRun
+from jobcells.sources.releases import ReleaseStore
+from jobcells.sources.stages import write_table
 from jobcells.sources.tables import Landed
 
 
@@ -91,9 +96,19 @@ def suppression_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EstimatesRun(spark, tables_dir).suppression_flags()
 
 
-def release_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The public jobs table with masked cells as null."""
-    return EstimatesRun(spark, tables_dir).release()
+def release_jobs(
+    spark: SparkSession, tables_dir: str, root: str | None = None, vintage: int = 2024, version: str = "v1"
+) -> DataFrame:
+    """Publish the jobs table, masked cells as null, as a release marked latest; return it as stored.
+
+    The audit of masked jobs is written beside it, under ``<root>/suppressed_totals``.
+    """
+    run = EstimatesRun(spark, tables_dir)
+    root = root or f"{run.work_dir}/releases"
+    store = ReleaseStore(spark, root, RELEASE_SCHEMA)
+    write_table(disclosure.suppressed_totals(run.suppression_flags()), f"{root}/suppressed_totals")
+    store.publish(run.release(), vintage, version)
+    return store.read_latest().select(*RELEASE_SCHEMA.fieldNames())
 
 
 def suppressed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +125,7 @@ def margin_disclosure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def iterative_complementary_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complementary suppression repeated until no group or county margin exposes a masked cell."""
     run = EstimatesRun(spark, tables_dir)
-    counter = iter(range(1_000_000))
+    counter = itertools.count()
 
     def keep(df: DataFrame) -> DataFrame:
         from jobcells.sources.stages import materialize

@@ -242,7 +242,8 @@ scoped AS (
 pub AS (
   SELECT s.*, p.annual_avg_emplvl AS published
   FROM scoped s LEFT JOIN published_cells p
-    ON p.year = s.year AND p.area_fips = s.area_id AND p.own_code = s.own_code AND p.industry_code = s.ind_code
+    ON p.year = s.year AND p.area_fips = s.area_id AND p.own_code = s.own_code
+      AND p.industry_code = CASE WHEN s.own_code IN ('0', '1', '2', '3') THEN '10' ELSE s.ind_code END
 ),
 prim AS (
   SELECT *,

@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobcells.operators import forecast
 from jobcells.plans.run import EstimatesRun
 from jobcells.session import new_work_dir
 from jobcells.sources.files import read_csv_export, write_by_area_level, write_csv
+from jobcells.sources.stages import materialize
 from jobcells.sources.tables import Landed
 
 YEAR_COLUMNS = [str(y) for y in forecast.DEFAULT_YEARS]
 
 
-def forecast_jobs_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Combined job measures as one series per measure, industry and area, one column per year."""
+def forecast_jobs_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Combined job measures as one series per measure, industry and area, one column per year.
+
+    Also writes one CSV file per area level (county, state, region) below ``out_dir``.
+    """
     run = EstimatesRun(spark, tables_dir)
-    return forecast.forecast_jobs_matrix(run.combined(), run.tables.series_labels)
+    matrix = materialize(
+        spark, f"{run.work_dir}/jobs_matrix", lambda: forecast.forecast_jobs_matrix(run.combined(), run.tables.series_labels)
+    )
+    write_by_area_level(matrix, out_dir or f"{run.work_dir}/jobs_matrix_csv", YEAR_COLUMNS)
+    return matrix
 
 
 def export_schema() -> T.StructType:
@@ -28,10 +37,8 @@ def export_schema() -> T.StructType:
 
 def export_by_area_level(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the jobs matrix as one CSV per area level (county, state, region) and read the files back."""
-    run = EstimatesRun(spark, tables_dir)
-    matrix = forecast.forecast_jobs_matrix(run.combined(), run.tables.series_labels)
-    out = out_dir or f"{run.work_dir}/jobs_matrix_csv"
-    write_by_area_level(matrix, out, YEAR_COLUMNS)
+    out = out_dir or f"{new_work_dir(spark, 'jobs_matrix')}/csv"
+    forecast_jobs_matrix(spark, tables_dir, out)
     back = read_csv_export(spark, out, export_schema())
     return back.select("area_type", "var", *YEAR_COLUMNS)
 
@@ -76,5 +83,6 @@ def macro_indicator_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Landed(spark, tables_dir)
     annual = forecast.annual_average(t.indicator_observations)
     labelled = forecast.label_series(annual, t.series_labels)
-    dates = [f"{y}-01-01" for y in range(1990, 2056)]
+    last = labelled.agg(F.max(F.year("date"))).first()[0] or 1990
+    dates = [f"{y}-01-01" for y in range(1990, last + 1)]
     return forecast.indicator_matrix(labelled, dates)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcells.operators import forecast
+from jobcells.plans.forecast import macro_indicator_matrix
 from jobcells.plans.loading import RELEASE_SCHEMA
 from jobcells.plans.run import EstimatesRun
 from jobcells.session import new_work_dir
@@ -38,8 +39,8 @@ def annual_production_run(
     Stages: establishment listing, cells by ownership, area cells, proprietor
     nowcast and combined cells, suppression flags and the published release
     (vintage, version; marked latest), the jobs matrix as one CSV per area
-    level, the demographic and commuting drivers, and the annual indicator
-    series.
+    level, the demographic and commuting drivers, the macro and vendor matrix, and the
+    annual indicator series.
     """
     run_dir = (run_dir or new_work_dir(spark, "annual")).rstrip("/")
     run = EstimatesRun(spark, tables_dir, work_dir=f"{run_dir}/stages", resume=True)
@@ -48,7 +49,8 @@ def annual_production_run(
     flags = run.suppression_flags()
     store = ReleaseStore(spark, f"{run_dir}/releases", RELEASE_SCHEMA)
     if not store.exists(vintage, version):
-        store.publish(run.release(), vintage, version, latest=True)
+        store.publish(run.release(), vintage, version, latest=False)
+    store.mark_latest(vintage, version)
 
     matrix = materialize(
         spark, f"{run_dir}/stages/jobs_matrix", lambda: forecast.forecast_jobs_matrix(run.combined(), t.series_labels)
@@ -60,6 +62,7 @@ def annual_production_run(
         lambda p: write_csv(forecast.demographic_drivers(t.population_by_age, t.county_demographics, t.workforce_flows), p),
     )
     _once(spark, f"{run_dir}/exports/commuting_drivers", lambda p: write_csv(forecast.commuting_drivers(t.workforce_flows), p))
+    _once(spark, f"{run_dir}/exports/indicator_matrix", lambda p: write_csv(macro_indicator_matrix(spark, tables_dir), p))
     indicators = materialize(
         spark, f"{run_dir}/stages/annual_indicators", lambda: forecast.annual_average(t.indicator_observations)
     )

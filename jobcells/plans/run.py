@@ -9,6 +9,7 @@ lineage and lets a stopped run resume from its last complete stage.
 
 from __future__ import annotations
 
+import itertools
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +101,7 @@ class EstimatesRun:
         last_pay = area.agg(F.max("year")).first()[0]
         if last_prop is None or last_pay is None:
             return proprietors._as_double(props)
-        counter = iter(range(10_000))
+        counter = itertools.count()
 
         def keep(df: DataFrame) -> DataFrame:
             return materialize(self.spark, f"{self.work_dir}/nowcast_step_{next(counter)}", lambda: df, reuse=False)

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobcells.operators import payroll
+from jobcells.operators import payroll, validation
 from jobcells.session import new_work_dir
-from jobcells.sources.tables import Landed
+from jobcells.sources.stages import is_folder
+from jobcells.sources.tables import ESTABLISHMENT_QUARTERS, Landed
 from jobcells.streaming import quarters as qs
 
 LANDED_FILE = "establishment_quarters.parquet"
 
 
 def _stream(spark: SparkSession, tables_dir: str, landing_glob: str) -> DataFrame:
+    """The landed table as a stream, be it one file, several matching the glob, or a folder of part files."""
+    folder = f"{tables_dir}/{landing_glob}"
+    if is_folder(spark, folder):
+        return qs.landing_stream(spark, folder)
     return qs.landing_stream(spark, tables_dir, landing_glob)
 
 
@@ -48,8 +53,9 @@ def streaming_quarantine_quarters(
     """Quarantined records (with reason) routed as they land; usable rows flow to their own table."""
     root = root or new_work_dir(spark, "stream_quarantine")
     tree = Landed(spark, tables_dir).industry_tree
-    query = qs.run_quarantine_stream(
-        _stream(spark, tables_dir, landing_glob), tree, payroll.industry_editions(tree), root, f"{root}/_checkpoint"
-    )
+    editions = payroll.industry_editions(tree)
+    query = qs.run_quarantine_stream(_stream(spark, tables_dir, landing_glob), tree, editions, root, f"{root}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/quarantined").drop("epoch")
+    none = spark.createDataFrame([], ESTABLISHMENT_QUARTERS)
+    schema = validation.quarantined(validation.with_reason(none, tree, editions)).schema
+    return spark.read.schema(schema).parquet(f"{root}/quarantined")

@@ -54,8 +54,10 @@ def _unpacker(name_pattern: str, width: int, header: bool, encoding: str, delimi
         wanted = re.compile(name_pattern)
 
         def frame(path: str, member: str, records: list[list[str]]):
-            # Short records are padded with nulls and long ones cut to the schema's width.
-            columns = list(zip(*(r[:width] + [None] * (width - len(r)) for r in records)))
+            # Short records are padded with nulls; a longer one means that the layout is not the schema's.
+            if any(len(r) > width for r in records):
+                raise ValueError(f"{path}, {member}: a record has more than {width} fields")
+            columns = list(zip(*(r + [None] * (width - len(r)) for r in records)))
             data = {ARCHIVE_COL: [path] * len(records), MEMBER_COL: [member] * len(records)}
             data.update({_field_name(i): columns[i] for i in range(width)})
             return pd.DataFrame(data)

@@ -113,18 +113,25 @@ class PointerLog:
 
 
 def list_files(spark: SparkSession, pattern: str) -> list[dict]:
-    """Landed files matching a path or glob, with size and modification time (metadata only)."""
+    """Landed files matching a path or glob, at any depth, with size and modification time (metadata only).
+
+    ``root`` is the folder below which names like ``YEAR=2020`` are columns.
+    Files and folders that start with ``_`` or ``.`` are not data.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(path) or []
     out = []
-    for st in statuses:
-        if st.isDirectory():
-            for child in fs.listStatus(st.getPath()):
-                name = child.getPath().getName()
-                if child.isFile() and not name.startswith(("_", ".")):
-                    out.append({"path": child.getPath().toString(), "size": child.getLen(), "mtime": child.getModificationTime()})
-        else:
-            out.append({"path": st.getPath().toString(), "size": st.getLen(), "mtime": st.getModificationTime()})
+
+    def visit(status, root: str) -> None:
+        if not status.isDirectory():
+            out.append({"path": status.getPath().toString(), "size": status.getLen(), "mtime": status.getModificationTime(), "root": root})
+            return
+        for child in fs.listStatus(status.getPath()):
+            if not child.getPath().getName().startswith(("_", ".")):
+                visit(child, root)
+
+    for status in fs.globStatus(path) or []:
+        top = status.getPath()
+        visit(status, (top if status.isDirectory() else top.getParent()).toString())
     return sorted(out, key=lambda f: f["path"])

@@ -14,9 +14,16 @@ NULL_TEXT = "NA"
 LAYOUT_TYPES = {"Text": T.StringType(), "Date": T.DateType(), "Numeric": T.DoubleType()}
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, null_value: str = NULL_TEXT) -> DataFrame:
-    """Header CSV files (one path, a glob or a list) as one table with an explicit schema."""
-    return spark.read.schema(schema).option("header", True).option("nullValue", null_value).csv(paths)
+def scan_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, null_value: str = NULL_TEXT, multi_line: bool = False
+) -> DataFrame:
+    """Header CSV files (one path, a glob or a list) as one table with an explicit schema.
+
+    Quotes inside quoted fields are doubled.  ``multi_line`` allows line breaks
+    there too; each file is then read by one task.
+    """
+    reader = spark.read.schema(schema).options(header=True, nullValue=null_value, escape='"', multiLine=multi_line)
+    return reader.csv(paths)
 
 
 def schema_from_layout(layout: DataFrame, name_col: str = "field_name", type_col: str = "data_type") -> T.StructType:
@@ -35,10 +42,10 @@ def scan_csv_with_layout(spark: SparkSession, paths: str | Sequence[str], layout
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Header CSV with NA for null.  ``single_file`` writes one part file (for small exports)."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df  # only the write itself is one task
     out.write.mode("overwrite").option("header", True).option("nullValue", NULL_TEXT).option(
         "emptyValue", ""
-    ).csv(path)
+    ).option("escape", '"').csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

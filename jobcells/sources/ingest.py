@@ -27,12 +27,18 @@ from jobcells.sources.tables import (
 )
 
 
-def read_landed(spark: SparkSession, paths: Sequence[str], schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read landed files with an explicit schema (no inference)."""
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("nullValue", "NA")
-    return reader.format(fmt).load(list(paths))
+def read_landed(
+    spark: SparkSession, files: Sequence[dict], schema: T.StructType, fmt: str = "parquet", null_value: str = "NA"
+) -> DataFrame:
+    """Read the listed files with an explicit schema (no inference), columns in folder names included."""
+    out = None
+    for root in sorted({f["root"] for f in files}):
+        reader = spark.read.schema(schema).option("basePath", root)
+        if fmt == "csv":
+            reader = reader.options(header=True, nullValue=null_value, escape='"')
+        part = reader.format(fmt).load([f["path"] for f in files if f["root"] == root])
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def load_new_files(
@@ -53,7 +59,7 @@ def load_new_files(
     held = {(f["path"], f["size"], f["mtime"]) for m in table.markers() for f in m.get("files", [])}
     landed = [f for f in list_files(spark, pattern) if (f["path"], f["size"], f["mtime"]) not in held]
     if landed:
-        rows = read_landed(spark, [f["path"] for f in landed], schema, fmt)
+        rows = read_landed(spark, landed, schema, fmt)
         batch = table.append(rows, {"files": landed})
         if report is not None:
             write_table(report(rows), f"{target}/_reports/{batch}")
@@ -86,16 +92,16 @@ def flatten_census_records(df: DataFrame, array_field: str = "data") -> DataFram
     return df.select(F.explode(F.col(array_field)).alias("_r")).select("_r.*")
 
 
-def read_farm_census(spark: SparkSession, paths: Sequence[str], fmt: str) -> DataFrame:
+def read_farm_census(spark: SparkSession, files: Sequence[dict], fmt: str) -> DataFrame:
     """Farm census extracts as flat typed rows; every code and VALUE stays text exactly as landed."""
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in FARM_RECORD_FIELDS])
     if fmt == "json":
         nested = T.StructType([T.StructField("data", T.ArrayType(text_schema))])
-        rows = flatten_census_records(spark.read.schema(nested).json(list(paths)))
+        rows = flatten_census_records(read_landed(spark, files, nested, fmt))
     elif fmt == "csv":
-        rows = spark.read.schema(text_schema).option("header", True).csv(list(paths))
+        rows = read_landed(spark, files, text_schema, fmt, null_value="")
     else:
-        rows = spark.read.schema(FARM_CENSUS).parquet(*paths)
+        rows = read_landed(spark, files, FARM_CENSUS, fmt)
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FARM_CENSUS.fields])
 
 
@@ -105,7 +111,7 @@ def ingest_farm_census(spark: SparkSession, pattern: str, target: str, fmt: str
     held = {(f["path"], f["size"], f["mtime"]) for m in table.markers() for f in m.get("files", [])}
     landed = [f for f in list_files(spark, pattern) if (f["path"], f["size"], f["mtime"]) not in held]
     if landed:
-        table.append(read_farm_census(spark, [f["path"] for f in landed], fmt), {"files": landed})
+        table.append(read_farm_census(spark, landed, fmt), {"files": landed})
     return table.read()
 
 

@@ -4,7 +4,7 @@ Layout under ``root``::
 
     data/vintage=<v>/version=<x>/write=<id>/   one folder per completed write
     _index/seq=<n>/                            one record per publish: (vintage, version, write)
-    _latest/seq=<n>/                           one record per move of the latest marker
+    _latest/seq=<n>/                           one record per move of the latest marker: (vintage, version)
 
 A publish writes a fresh folder, then appends its index record, then moves
 the latest marker; readers follow the newest complete records.  A stop at
@@ -63,9 +63,17 @@ class ReleaseStore:
         rows = self.spark.read.parquet(path).count()
         entry = self.index_log.move({"vintage": int(vintage), "version": version, "write": write, "rows": rows})
         if latest:
-            self.latest_log.move({"vintage": int(vintage), "version": version, "write": write})
+            self.mark_latest(vintage, version)
         return entry
 
+    def mark_latest(self, vintage: int, version: str) -> None:
+        """Point the latest marker at a published release; nothing happens if it already is there."""
+        if self._entry(vintage, version) is None:
+            raise LookupError(f"no release {vintage}/{version}")
+        cur = self.latest_log.current()
+        if cur is None or (cur["vintage"], cur["version"]) != (int(vintage), version):
+            self.latest_log.move({"vintage": int(vintage), "version": version})
+
     def _read_write(self, vintage: int, version: str, write: str) -> DataFrame:
         path = f"{self.root}/data/vintage={int(vintage)}/version={version}/write={write}"
         data = self.spark.read.schema(self.schema).parquet(path)
@@ -83,7 +91,7 @@ class ReleaseStore:
         cur = self.latest_log.current()
         if cur is None:
             raise LookupError("no release has been marked latest")
-        return self._read_write(cur["vintage"], cur["version"], cur["write"])
+        return self.read(cur["vintage"], cur["version"])
 
     def index_frame(self) -> DataFrame:
         """The release index as a DataFrame (vintage, version, rows, latest)."""

@@ -8,7 +8,6 @@ run that stopped part-way resumes from its last finished stage.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +22,15 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
-    if "://" not in path:
-        return os.path.exists(path)
     fs, p = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A table folder is complete when its write committed (``_SUCCESS`` present)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
