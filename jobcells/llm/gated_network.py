@@ -22,9 +22,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the softmax of each row of ``x`` at its ``chosen`` column."""
+    most = x.max(axis=1)
+    at = x[np.arange(len(x)), chosen] - most
+    x -= most[:, None]
+    return at - np.log(np.exp(x, out=x).sum(axis=1))
 
 
 class GatedNetwork:
@@ -72,9 +81,9 @@ class GatedNetwork:
     def log_likelihoods(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         states = np.hstack([states, np.ones((len(states), 1), dtype=np.float32)])
         classes, member = np.divmod(symbols, CLASS_SIZE)
-        out = _log_softmax(states @ self.classes)[np.arange(len(symbols)), classes]
+        out = _log_share(states @ self.classes, classes)
         for c, rows in self._by_class(classes):
-            out[rows] += _log_softmax(states[rows] @ self.members[c])[np.arange(len(rows)), member[rows]]
+            out[rows] += _log_share(states[rows] @ self.members[c], member[rows])
         return out
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -146,12 +155,12 @@ class GatedNetwork:
         states = np.hstack([states, np.ones((len(states), 1), dtype=np.float32)]).astype(np.float32)
         classes, member = np.divmod(symbols, CLASS_SIZE)
         scale = np.float32(1 / len(symbols))
-        d = np.exp(_log_softmax(states @ self.classes)) * scale
+        d = _softmax(states @ self.classes) * scale
         d[np.arange(len(symbols)), classes] -= scale
         d_states, d_classes, d_members = d @ self.classes[:-1].T, states.T @ d, np.zeros_like(self.members)
         for c, rows in self._by_class(classes):
             own = states[rows]
-            d = np.exp(_log_softmax(own @ self.members[c])) * scale
+            d = _softmax(own @ self.members[c]) * scale
             d[np.arange(len(rows)), member[rows]] -= scale
             d_states[rows] += d @ self.members[c, :-1].T
             d_members[c] = own.T @ d
