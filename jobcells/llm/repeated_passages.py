@@ -10,7 +10,7 @@ have equal anchors; one without such a symbol is its own anchor.
 
 Documents are dealt into blocks of bounded size.  First the blocks exchange
 their anchors, once each.  Only windows whose anchor occurs in other places
-are then exchanged as 128-bit digests of all their words, which settles which
+are then exchanged as 96-bit digests of all their words, which settles which
 document has a window first.  Copies within a block cost one row, so a passage
 that every document has costs one row for each block.
 
@@ -37,8 +37,10 @@ from jobcells.llm.common import read_documents
 WINDOW_WORDS = 13
 ROUNDS = 2
 BLOCK_CHARS = 4_000_000
+#: A word counts this much and its characters up to half as much again, so more words beat longer ones: they are rarer together.
+WORD_SIZE = 42
 NO_ID = np.iinfo(np.int64).max
-#: A row of what blocks exchange: the block, a 128-bit key, and the smallest id of a document that has it.
+#: A row of what blocks exchange: the block, a 96-bit key, and the smallest id of a document that has it.
 KEYS = ["block", "one", "two", "owner"]
 U = np.uint64
 
@@ -106,6 +108,7 @@ class Block:
         digest = xxhash.xxh3_64_intdigest
         name = np.fromiter((x for w in self.words for x in (*map(digest, w), 0)), dtype=U, count=lengths.sum())
         size = np.fromiter((x for w in self.words for x in (*map(len, w), 0)), dtype=np.int64, count=len(name))
+        size = WORD_SIZE + np.minimum(size, WORD_SIZE // 2)
         wall = np.zeros(len(name), dtype=bool)
         wall[self.ends - 1] = True
         self.name, n = name.copy(), len(name)
@@ -189,7 +192,7 @@ def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, rounds: int = RO
         one, owner = here.digest(1)[shared], here.owner[here.places[shared]]
         names, least, inverse = _least_owner(one, owner)
         two = np.zeros(len(names), dtype=U)
-        two[inverse] = here.digest(2)[shared]
+        two[inverse] = here.digest(2)[shared] >> U(32)
         return rows(docs, names, two, least)
 
     def kept(docs: pa.Table, firsts: pa.Table) -> pa.Table:
@@ -202,7 +205,7 @@ def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, rounds: int = RO
             one, two, first = (firsts[n].to_numpy() for n in KEYS[1:])
             at = np.searchsorted(names, one.view(U))
             check = np.zeros(len(names), dtype=U)
-            check[inverse] = here.digest(2)
+            check[inverse] = here.digest(2) >> U(32)
             same = check[at] == two.view(U)
             least[at[same]] = np.minimum(least[at[same]], first[same])
         repeated = here.places[least[inverse] < owner]
