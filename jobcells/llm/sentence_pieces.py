@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,26 +83,24 @@ class PieceTransducer(dict):
     def shortest_path(self, text: str) -> list[int]:
         """Ids on the lightest path; ``text`` has no space after its first other character."""
         # states[i]: weight, last piece (-1: none that could merge), start of the last arc, its ids
-        states: list[tuple | None] = [(0.0, -1, 0, ())] + [None] * len(text)
-        find = self.pieces.get
-        for i in range(len(text)):
-            if (state := states[i]) is None:
-                continue
-            weight, last = state[:2]
-            for j in range(i + 1, min(len(text), i + self.longest) + 1):
+        states: list[tuple] = [(0.0, -1, 0, ())]
+        find, unigram = self.pieces.get, self.unigram
+        for j in range(1, len(text) + 1):
+            best = None
+            for i in range(max(0, j - self.longest), j):
                 piece = find(text[i:j])
                 if piece is None:
-                    if j > i + 1:
-                        continue
-                    arc = (weight + 1e9, -1, i, tuple(self.bytes[x] for x in text[i].encode()))
-                elif self.unigram:
-                    arc = (weight - self.scores[piece], -1, i, (piece,))
-                elif last < 0 or self.stay_apart(last, piece):
-                    arc = (weight, piece, i, (piece,))
-                else:
                     continue
-                if states[j] is None or arc[0] < states[j][0]:
-                    states[j] = arc
+                if unigram:
+                    weight = states[i][0] - self.scores[piece]
+                    if best is None or weight < best[0]:
+                        best = weight, piece, i, (piece,)
+                elif states[i][1] < 0 or self.stay_apart(states[i][1], piece):
+                    best = states[i][0], piece, i, (piece,)
+                    break  # merging ends in one way only
+            if best is None:
+                best = states[j - 1][0] + 1e9, -1, j - 1, tuple(self.bytes[x] for x in text[j - 1].encode())
+            states.append(best)
         ids, at = [], len(text)
         while at:
             _, _, at, arc = states[at]
@@ -127,11 +126,17 @@ class PieceTransducer(dict):
         return b"".join(map(self.surface.__getitem__, ids))[1:].decode(errors="replace")
 
 
+@lru_cache(maxsize=2)
+def transducer(model: str) -> PieceTransducer:
+    """The model's transducer; a worker keeps it, with the words it knows, for its next tasks."""
+    return PieceTransducer(model)
+
+
 def encode(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id`` and the piece ``ids`` of every row's text."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceTransducer(model)
+        pieces = transducer(model)
         for batch in batches:
             ids = [pieces.encode(x.as_py() or "") for x in batch["text"]]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
@@ -146,7 +151,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with the ``text`` that its ``ids`` spell."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceTransducer(model)
+        pieces = transducer(model)
         for batch in batches:
             texts = pa.array([pieces.decode(x.as_py() or []) for x in batch["ids"]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
