@@ -24,6 +24,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,12 @@ class ByteTokens(dict):
         return self._ids(first) + b"".join(map(self.__getitem__, rest))
 
 
+@lru_cache(maxsize=2)
+def byte_tokens(vocabulary: str) -> ByteTokens:
+    """The vocabulary's encoder; a worker keeps it, with the chunks it knows, for its next tasks."""
+    return ByteTokens(vocabulary)
+
+
 def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """One row per piece of each document, with its rank among the equally long pieces of its task.
 
@@ -85,7 +92,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: i
     schema = T.StructType(fields + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = ByteTokens(vocabulary), np.array([end_id], dtype="<u4").tobytes()
+        tokens, end = byte_tokens(vocabulary), np.array([end_id], dtype="<u4").tobytes()
         block, ranks = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             out, ids = [], []
