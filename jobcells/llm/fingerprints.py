@@ -112,13 +112,13 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     of every ``QUERY_EVERY``-th id, the row itself included; null elsewhere.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("text_sha256"))
-    rows = with_next(rows, ["text_sha256"], F.col("text"), "next")
+    rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    rows = with_next(rows, ["text_hash"], F.col("text"), "next")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
     rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edited)
     rows = rows.withColumn("edited_sha256", F.sha2("edited", 256))
-    keys = ["_range", "_row", "doc_id", "n_chars", "text_sha256", "edited_sha256"]
+    keys = ["_range", "_row", "doc_id", "n_chars", "text_hash", "edited_sha256"]
     versions = F.array(F.struct(F.lit(False).alias("changed"), "text"), F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))
     rows = rows.select(*keys, F.inline(versions))
     both = votes(rows, [*keys, "changed"], "text").groupBy(*keys).agg(
@@ -126,12 +126,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         F.max(F.when(F.col("changed"), F.col("fingerprint"))).alias("edited"),
     )
     both = staged(both.drop("_range", "_row"), "fingerprints")
-    both = with_next(both, ["text_sha256"], F.col("fingerprint"), "next").drop("_range", "_row")
-
     queries = both.where(F.col("doc_id") % QUERY_EVERY == 0)
     sizes = both.groupBy("fingerprint").count()
     near = within_radius(queries, both).join(sizes.withColumnRenamed("fingerprint", "print"), "print")
     near = near.groupBy(F.col("query").alias("fingerprint")).agg(F.sum("count").alias("near"))
+    both = with_next(both, ["text_hash"], F.col("fingerprint"), "next").drop("_range", "_row")
     alike = lambda other: 1 - distance("fingerprint", other) / F.lit(float(BITS))
     text_of = lambda name: F.lower(F.concat(*(F.lpad(F.hex(f"{name}.{half}"), 16, "0") for half in ("high", "low"))))
     return both.join(near, "fingerprint", "left").select(
