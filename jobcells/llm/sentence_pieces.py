@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ from jobcells.llm.common import read_documents
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 NORMAL, BYTE, UNIGRAM = 1, 6, 1  # kinds of pieces and of models in the file format
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 CACHED_PAIRS = 1_000_000
 
 
@@ -51,7 +52,9 @@ class PieceTransducer(dict):
         self.scores = [p.score for p in model.pieces]
         self.unigram = model.trainer_spec.model_type == UNIGRAM
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
-        self.longest = max(map(len, self.pieces))
+        self.longest: dict[str, int] = {}  # length of the longest piece with these last two characters
+        for piece in self.pieces:
+            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 1))
         self.surface = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in model.pieces]
         for value, i in self.bytes.items():
             self.surface[i] = bytes([value])
@@ -84,10 +87,10 @@ class PieceTransducer(dict):
         """Ids on the lightest path; ``text`` has no space after its first other character."""
         # states[i]: weight, last piece (-1: none that could merge), start of the last arc, its ids
         states: list[tuple] = [(0.0, -1, 0, ())]
-        find, unigram = self.pieces.get, self.unigram
+        find, longest, unigram = self.pieces.get, self.longest.get, self.unigram
         for j in range(1, len(text) + 1):
             best = None
-            for i in range(max(0, j - self.longest), j):
+            for i in range(max(0, j - longest(text[max(0, j - 2) : j], 1)), j):
                 piece = find(text[i:j])
                 if piece is None:
                     continue
@@ -108,9 +111,9 @@ class PieceTransducer(dict):
         return [x for arc in reversed(ids) for x in arc]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = np.array(self.shortest_path(SPACE + word), dtype="<i4").tobytes()
+        ids = struct.pack(f"<{len(path := self.shortest_path(SPACE + word))}i", *path)
+        if len(self) < CACHED_WORDS:  # common words come early
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
