@@ -199,7 +199,9 @@ def add_farm_jobs(combined: DataFrame, farm: DataFrame, membership: DataFrame, f
     """Add farm jobs to the agriculture sector cells; every other cell gets 0.
 
     County areas take their county's farm jobs, the state its statewide
-    count, and regions and metros the sum over member counties.
+    count, and regions and metros the sum over member counties.  An area with
+    farm jobs but no agriculture cell gets one, whose other measures are 0
+    and whose flags are null.
     """
     counties = farm.where(F.col("county_code") != STATE_COUNTY)
     state = farm.where(F.col("county_code") == STATE_COUNTY)
@@ -221,7 +223,7 @@ def add_farm_jobs(combined: DataFrame, farm: DataFrame, membership: DataFrame, f
         "year", "area_type", "area_id", F.col("farm_jobs").alias("ag_jobs")
     )
     ag = sub_state.unionByName(whole_state).withColumn("naics", F.lit(farm_code)).withColumn("lvl", F.lit(2))
-    out = combined.join(ag, ["year", "lvl", "area_type", "area_id", "naics"], "left").withColumn(
-        "ag_jobs", F.coalesce(F.col("ag_jobs"), F.lit(0.0))
-    )
+    key = ["year", "lvl", "area_type", "area_id", "naics"]
+    measures = [c for c in combined.columns if c not in [*key, "f_prop", "f_inc"]]
+    out = combined.join(ag.where("ag_jobs > 0"), key, "full_outer").fillna(0, [*measures, "ag_jobs"])
     return out.withColumn("jobs", F.col("jobs") + F.col("ag_jobs"))

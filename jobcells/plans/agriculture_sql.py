@@ -137,7 +137,9 @@ ag AS (
   FROM farm f JOIN (SELECT DISTINCT area_type, area_id FROM area_counties WHERE area_type = 'state') s ON true
   WHERE f.county_code = '000'
 )
-SELECT c.year, c.lvl, c.area_type, c.area_id, c.naics, c.ws, c.prop, coalesce(ag.ag_jobs, 0.0) AS ag_jobs,
-       c.jobs + coalesce(ag.ag_jobs, 0.0) AS jobs, c.inc, c.firms
-FROM combined c LEFT JOIN ag
-  ON c.lvl = 2 AND c.naics = '11' AND ag.year = c.year AND ag.area_type = c.area_type AND ag.area_id = c.area_id"""
+SELECT coalesce(c.year, ag.year) AS year, coalesce(c.lvl, 2) AS lvl, coalesce(c.area_type, ag.area_type) AS area_type,
+       coalesce(c.area_id, ag.area_id) AS area_id, CASE WHEN ag.year IS NULL THEN c.naics ELSE '11' END AS naics,
+       coalesce(c.ws, 0) AS ws, coalesce(c.prop, 0.0) AS prop, coalesce(ag.ag_jobs, 0.0) AS ag_jobs,
+       coalesce(c.jobs, 0.0) + coalesce(ag.ag_jobs, 0.0) AS jobs, coalesce(c.inc, 0.0) AS inc, coalesce(c.firms, 0.0) AS firms
+FROM combined c FULL OUTER JOIN (SELECT *, 2 AS lvl, '11' AS naics FROM ag WHERE ag_jobs > 0) ag
+  ON ag.lvl = c.lvl AND ag.naics = c.naics AND ag.year = c.year AND ag.area_type = c.area_type AND ag.area_id = c.area_id"""

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from jobcells.operators import agriculture
 from jobcells.plans.run import EstimatesRun
 from tests.compare import assert_same_rows
 
@@ -53,6 +54,15 @@ def test_no_group_of_two_or_more_cells_keeps_exactly_one_masked_cell(run):
     assert groups.where((F.col("cells") >= 2) & (F.col("masked") == 1)).count() == 0
 
 
+def test_farm_jobs_of_all_counties_reach_the_cells(run):
+    farm = agriculture.farm_employment(run.tables.farm_census)
+    cells = agriculture.add_farm_jobs(run.combined(), farm, run.tables.area_counties)
+    assert duplicated(cells, ["year", "lvl", "area_type", "area_id", "naics"]) == 0
+    held = dict(cells.where("area_type = 'county'").groupBy("year").agg(F.sum("ag_jobs")).collect())
+    given = dict(farm.where("county_code <> '000'").groupBy("year").agg(F.sum("farm_jobs")).collect())
+    assert held == pytest.approx(given)
+
+
 def test_release_does_not_depend_on_partitioning(spark, small_dir, run):
     before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
     try:
