@@ -14,14 +14,14 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once under the shared checkpoint folder and read back.
+def staged(df: DataFrame, label: str, **options) -> DataFrame:
+    """``df`` written once, with the writer's ``options``, under the shared checkpoint folder and read back.
 
     Later steps start from the files, so a lost executor costs them nothing
     that was computed before.
     """
     path = f"{new_work_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
