@@ -7,7 +7,6 @@ n-grams, and so most of their vector, with the words that they resemble.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -21,45 +20,57 @@ RATE = 4.0
 DECAY = 0.0003
 #: N-grams of fewer training texts say nothing: their vectors stay zero.
 MIN_TEXTS = 10
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+#: Odd factor that spreads n-grams over the buckets.
+MIX = np.uint64(0x9E3779B97F4A7C15)
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-class Cached(dict):
-    """What ``make`` gives for a word, made once while the word stays in memory."""
-
-    def __init__(self, make):
-        super().__init__()
-        self._make = make
-
-    def __missing__(self, word: bytes):
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        made = self[word] = self._make(word)
-        return made
-
-
-def word_grams(word: bytes) -> np.ndarray:
-    """Buckets of the word's n-grams, its edges marked, and of the whole word.  Punctuation around it is left out."""
-    marked = f"<{(word.strip(PUNCTUATION) or word).decode()}>".encode("utf-32-le")  # four bytes a character
-    end = len(marked)
-    grams = [marked[i : i + 4 * n] for n in range(SHORTEST, LONGEST + 1) for i in range(0, end - 4 * n + 1, 4)]
-    return np.array([zlib.crc32(g) % BUCKETS for g in (*grams, marked)])
+def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of every n-gram of every word, and the place of its word.  Words have their edges marked and punctuation around them left out."""
+    joined = b" ".join(b"<%b>" % (w.strip(PUNCTUATION) or w) for w in words)
+    codes = np.frombuffer(joined.decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    word = np.cumsum(codes == ord(" "))
+    buckets, places, grams = [], [], codes
+    for n in range(2, LONGEST + 1):
+        grams = grams[:-1] * MIX + codes[n - 1 :]
+        if n >= SHORTEST:
+            inside = word[: len(grams)] == word[n - 1 :]
+            inside &= codes[: len(grams)] != ord(" ")
+            buckets.append((grams[inside] * MIX >> np.uint64(40)) % np.uint64(BUCKETS))
+            places.append(word[: len(grams)][inside])
+    return np.concatenate(buckets).astype(np.int64), np.concatenate(places)
 
 
-def text_features(words: list[bytes], grams: Cached) -> tuple[np.ndarray, np.ndarray]:
+def text_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that a text uses and the share of each in its vector; the shares add up to 1."""
     if not words:
         return np.empty(0, np.int32), np.empty(0, np.float32)
     counts = Counter(words)
-    found = [grams[w] for w in counts]
-    sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-    shares = np.fromiter(counts.values(), dtype=np.float64, count=len(found)) / sizes / len(words)
-    sums = np.bincount(np.concatenate(found), np.repeat(shares, sizes), BUCKETS)
+    buckets, word = word_grams(list(counts))
+    shares = np.fromiter(counts.values(), dtype=np.float64, count=len(counts)) / np.bincount(word) / len(words)
+    sums = np.bincount(buckets, shares[word], BUCKETS)
     used = np.flatnonzero(sums)
     return used.astype(np.int32), sums[used].astype(np.float32)
 
 
+class WordOdds(dict):
+    """The log-odds that a word adds to a text's mean, worked out once while the word stays in memory."""
+
+    def __init__(self, odds: np.ndarray):
+        super().__init__()
+        self._odds = odds
+
+    def learn(self, words: set[bytes]) -> None:
+        if len(self) + len(words) > CACHED_WORDS:
+            self.clear()
+        new = list(words - self.keys())
+        for at in range(0, len(new), 1 << 15):
+            piece = new[at : at + (1 << 15)]
+            buckets, word = word_grams(piece)
+            self.update(zip(piece, (np.bincount(word, self._odds[buckets]) / np.bincount(word)).tolist(), strict=True))
+
+
 def fit(texts: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 1) -> tuple[np.ndarray, float]:
     """The trained classifier as log-odds of label 1: a number for each bucket and one for every text.
 

@@ -34,10 +34,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = subword_bag.Cached(subword_bag.word_grams)
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                used, share = subword_bag.text_features(lower_words(text.as_py()), grams)
+                used, share = subword_bag.text_features(lower_words(text.as_py()))
                 columns = [[used.tobytes()], [share.tobytes()], [int(toxic.as_py() > 0)]]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["used", "shares", "toxic"])
 
@@ -67,11 +66,12 @@ def scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odds, bias = model.value
-        words = subword_bag.Cached(lambda word: odds[subword_bag.word_grams(word)].mean())
+        words = subword_bag.WordOdds(odds)
         for batch in batches:
             logits = np.full(batch.num_rows, bias)
             for i, text in enumerate(batch["text"]):
                 if found := lower_words(text.as_py()):
+                    words.learn(set(found))
                     logits[i] += sum(map(words.__getitem__, found)) / len(found)
             score = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
             columns = [batch["doc_id"], batch["held_out"], pa.array(score), pa.array((score >= 0.5).astype(np.int32))]
