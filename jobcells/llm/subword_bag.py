@@ -64,7 +64,7 @@ class WordOdds(dict):
     def learn(self, words: set[bytes]) -> None:
         if len(self) + len(words) > CACHED_WORDS:
             self.clear()
-        new = list(words - self.keys())
+        new = [w for w in words if w not in self]
         for at in range(0, len(new), 1 << 15):
             piece = new[at : at + (1 << 15)]
             buckets, word = word_grams(piece)
