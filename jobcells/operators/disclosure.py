@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobcells.functions.columns import monthly_jobs_share
 from jobcells.operators.dimensions import dimension
 
 SHARE = 0.8
@@ -282,3 +283,36 @@ def iterative_suppression(
         F.when(F.col("masked"), F.lit(None).cast("double")).otherwise(F.col("jobs")).alias("jobs"),
         "masked", "mask_round",
     )
+
+
+def hidden_by_employer(current: DataFrame, areas: DataFrame, share: float = SHARE, min_members: int = MIN_FIRMS) -> DataFrame:
+    """Private cells that are sensitive when employers are the members, but not when establishments are.
+
+    ``current`` holds classified private quarters in their current version.  An
+    employer is everything under one ``EIN``, or one account where that is null.
+    Quarters are summed by establishment and employer first; then each such row
+    counts once as either kind of member, and one pass judges both.
+    """
+    share_of_year = monthly_jobs_share("M1EMP", "M2EMP", "M3EMP")
+    keys = [F.col("YEAR").alias("year"), F.col("CNTY").alias("county_fips"), "sector_code", "UI_ACCT_NUM", "RUN", "EIN"]
+    rows = current.groupBy(*keys).agg(F.coalesce(F.sum(share_of_year), F.lit(0.0)).alias("jobs"))
+    establishment = F.struct(F.lit("establishment").alias("kind"), F.col("UI_ACCT_NUM").alias("one"), F.col("RUN").alias("two"))
+    by_account = F.when(F.col("EIN").isNull(), "account").otherwise("ein")
+    employer = F.struct(F.lit("employer").alias("kind"), F.coalesce("EIN", "UI_ACCT_NUM").alias("one"), by_account.alias("two"))
+    cell = ["year", "area_type", "area_id", "sector_code"]
+    members = rows.join(dimension(areas), "county_fips").select(*cell, "jobs", F.inline(F.array(establishment, employer)))
+    members = members.groupBy(*cell, "kind", "one", "two").agg(F.sum("jobs").alias("jobs"))
+
+    def of(kind: str, value: F.Column) -> F.Column:
+        return F.when(F.col("kind") == kind, value)
+
+    columns = []
+    for kind in ("establishment", "employer"):
+        columns += [F.count(of(kind, F.lit(1))).alias(f"{kind}s"), F.max(of(kind, F.col("jobs"))).alias(f"largest_{kind}")]
+    cells = members.groupBy(*cell).agg(F.sum(of("establishment", F.col("jobs"))).alias("jobs"), *columns)
+
+    def exposed(kind: str) -> F.Column:
+        dominant = (F.col("jobs") != 0) & (F.col(f"largest_{kind}") >= (share - 1e-9) * F.col("jobs"))
+        return dominant | (F.col(f"{kind}s") <= min_members)
+
+    return cells.where(exposed("employer") & ~exposed("establishment"))

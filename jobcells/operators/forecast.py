@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobcells.operators.dimensions import dimension
+from jobcells.operators.frames import to_wide
 
 # Measures spread into one series each, in output order.
 JOB_MEASURES = ["jobs", "ws", "inc", "incws", "incp", "prop"]
@@ -233,8 +234,25 @@ def label_series(series: DataFrame, labels: DataFrame, since: int = 1990) -> Dat
 def indicator_matrix(labelled: DataFrame, dates: Iterable, id_cols: Sequence[str] = ("source", "series_id", "var")) -> DataFrame:
     """One row per labelled series, one column per date (given explicitly, as yyyy-MM-dd).
 
-    Each (series, date) must hold one value; check with ``quality.duplicate_keys`` first.
+    Two values for one series and date are refused.
     """
-    date_labels = [str(d) for d in dates]
-    keyed = labelled.withColumn("_d", F.date_format("date", "yyyy-MM-dd"))
-    return keyed.groupBy(*id_cols).pivot("_d", date_labels).agg(F.max("value"))
+    keyed = labelled.select(*id_cols, F.date_format("date", "yyyy-MM-dd").alias("date"), "value")
+    return to_wide(keyed, id_cols, "date", "value", [str(d) for d in dates])
+
+
+def forecast_revisions(releases: DataFrame) -> DataFrame:
+    """Every released value beside the one that the release before gave for the same series and period.
+
+    ``releases`` has ``series_id, date, realtime_start, value``.  A prior value
+    counts even when it is null; copies of a row share their prior release.
+    """
+    period = Window.partitionBy("series_id", "date")
+    earlier = period.orderBy(F.unix_date("realtime_start")).rangeBetween(Window.unboundedPreceding, -1)
+    prior = F.last(F.struct("realtime_start", "value")).over(earlier)
+    rows = releases.withColumn("prior", prior).withColumn("latest", F.col("realtime_start") == F.max("realtime_start").over(period))
+    revision = F.col("value") - F.col("prior.value")
+    return rows.select(
+        "series_id", "date", F.col("realtime_start").alias("vintage"), "value", F.col("prior.realtime_start").alias("prior_vintage"),
+        F.col("prior.value").alias("prior_value"), revision.alias("revision"),
+        F.try_divide(revision, F.col("prior.value")).alias("revision_rate"), "latest",
+    )

@@ -60,9 +60,18 @@ def to_long(df: DataFrame, ids: Sequence[str], measures: Sequence[str], name: st
     return src.unpivot(list(ids), list(measures), name, value)
 
 
+def single_value(value: str | F.Column, where: str) -> F.Column:
+    """The one value of a group, null or not; a group of several rows ends the job, naming ``where``."""
+    error = F.raise_error(F.lit(f"several values for one {where}"))
+    return F.when(F.count(F.lit(1)) > 1, error).otherwise(F.first(value))
+
+
 def to_wide(df: DataFrame, ids: Sequence[str], names: str, values: str, headers: Sequence) -> DataFrame:
-    """One column per header value (given, so the schema is known up front); absent cells are null."""
-    return df.groupBy(*ids).pivot(names, list(headers)).agg(F.first(values))
+    """One column per header value (given, so the schema is known up front); absent cells are null.
+
+    The pivot counts the values of each cell as it gathers them and refuses a second one.
+    """
+    return df.groupBy(*ids).pivot(names, list(headers)).agg(single_value(values, ", ".join([*ids, names])))
 
 
 def stack(frames: Mapping[str, DataFrame] | Sequence[DataFrame], tag: str | None = None) -> DataFrame:
@@ -79,14 +88,3 @@ def stack(frames: Mapping[str, DataFrame] | Sequence[DataFrame], tag: str | None
     if out is None:
         raise ValueError("nothing to stack")
     return out
-
-
-def latest_period(df: DataFrame, col: str = "year") -> DataFrame:
-    """Rows at the table-wide greatest value of ``col`` (a one-row aggregate joined back)."""
-    top = df.agg(F.max(col).alias(col))
-    return df.join(F.broadcast(top), col, "left_semi")
-
-
-def restrict_to_periods(df: DataFrame, other: DataFrame, col: str = "year") -> DataFrame:
-    """Rows whose period occurs in ``other`` (a semi join against its distinct periods)."""
-    return df.join(other.select(col).distinct(), col, "left_semi")

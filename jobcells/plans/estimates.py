@@ -13,7 +13,7 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobcells.operators import disclosure, payroll, proprietors
+from jobcells.operators import disclosure, dynamics, payroll, proprietors
 from jobcells.plans.loading import RELEASE_SCHEMA
 from jobcells.plans.run import EstimatesRun
 from jobcells.sources.releases import ReleaseStore
@@ -165,3 +165,24 @@ def compare_vintages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT
     prior_rows = landed.where(F.col("received_at") <= F.lit(cutoff).cast("timestamp"))
     prior = EstimatesRun(spark, tables_dir, quarters=prior_rows)
     return quality.compare_releases(current.release(), prior.release(), ["year", "area_id", "ind_code"], "jobs")
+
+
+def quarter_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each quarter's payroll jobs as they stood at the end of every month in which records of it landed."""
+    return dynamics.revision_history(Landed(spark, tables_dir).establishment_quarters)
+
+
+def job_creation_and_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Private jobs added and removed by opening, growing, shrinking and closing establishments."""
+    run = EstimatesRun(spark, tables_dir)
+    return dynamics.job_flows(run.establishment_years(), run.tables.area_counties)
+
+
+def employer_disclosure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Private cells that pass the disclosure rule only because one employer counts as several firms."""
+    run = EstimatesRun(spark, tables_dir)
+    columns = [*payroll.QUARTER_KEY, "EIN", "received_at", "naics", "OWN_CODE", "CNTY", "M1EMP", "M2EMP", "M3EMP"]
+    current = payroll.current_quarter_versions(run.quarters, columns=columns)
+    private = current.where(payroll.usable_quarter() & payroll.usable_county() & (F.col("OWN_CODE") == payroll.PRIVATE))
+    classified = payroll.attach_industry_hierarchy(private, run.tables.industry_tree, run.editions, "naics")
+    return disclosure.hidden_by_employer(classified, run.tables.area_counties)

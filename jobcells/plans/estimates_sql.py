@@ -341,3 +341,61 @@ UNION ALL
 SELECT year, area_type, area_id, 0, '10', coalesce(sum(prop) FILTER (WHERE lvl = 2), 0.0),
        coalesce(sum(inc) FILTER (WHERE lvl = 2), 0.0), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)
 FROM advanced GROUP BY year, area_type, area_id"""
+
+
+# The state at a month's end, worked out from scratch for every month.
+QUARTER_REVISION_HISTORY_SQL = """
+WITH q AS (SELECT DISTINCT * FROM establishment_quarters WHERE Quarter IN (1, 2, 3, 4)),
+ends AS (SELECT DISTINCT "YEAR" AS y, Quarter AS q, last_day(CAST(received_at AT TIME ZONE 'UTC' AS DATE)) AS as_of FROM q),
+held AS (
+  SELECT e.y, e.q, e.as_of, r.UI_ACCT_NUM, r.RUN, arg_max({'j': (M1EMP + M2EMP + M3EMP) / 3, 'w': TOTAL_WAGES}, received_at) AS f
+  FROM ends e JOIN q r ON r."YEAR" = e.y AND r.Quarter = e.q AND CAST(r.received_at AT TIME ZONE 'UTC' AS DATE) <= e.as_of
+  GROUP BY ALL
+),
+state AS (
+  SELECT y AS year, q AS qtr, as_of, count(*) AS establishments, coalesce(sum(f.j), 0) AS jobs, coalesce(sum(f.w), 0) AS wages
+  FROM held GROUP BY ALL
+)
+SELECT *, CASE WHEN last_jobs <> 0 THEN jobs / last_jobs END AS job_share
+FROM (SELECT *, last_value(jobs) OVER (PARTITION BY year, qtr ORDER BY as_of
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_jobs FROM state)"""
+
+JOB_CREATION_AND_LOSS_SQL = f"""
+WITH {_LISTING_CTES},
+p AS (SELECT * FROM listing WHERE own_code = '5'),
+years AS (SELECT DISTINCT a.year FROM p a WHERE a.year - 1 IN (SELECT year FROM p)),
+j AS (
+  SELECT a.area_type, a.area_id, p.sector_code, p.seasid, p.year, coalesce(sum(avg_emp_annual), 0) AS jobs
+  FROM p JOIN area_counties a USING (county_fips) GROUP BY ALL
+),
+m AS (
+  SELECT coalesce(n.area_type, b.area_type) AS area_type, coalesce(n.area_id, b.area_id) AS area_id,
+         coalesce(n.sector_code, b.sector_code) AS sector_code, coalesce(n.year, b.year + 1) AS year,
+         coalesce(n.jobs, 0) AS now, coalesce(b.jobs, 0) AS was
+  FROM j n FULL JOIN j b ON n.area_type = b.area_type AND n.area_id = b.area_id AND n.sector_code = b.sector_code
+                        AND n.seasid = b.seasid AND n.year = b.year + 1
+)
+SELECT year, area_type, area_id, sector_code, sum(now) AS jobs,
+       coalesce(sum(now) FILTER (WHERE was = 0), 0) AS opened, coalesce(sum(was) FILTER (WHERE now = 0), 0) AS closed,
+       coalesce(sum(now - was) FILTER (WHERE was <> 0 AND now <> 0 AND now - was >= 1e-6), 0) AS expanded,
+       coalesce(sum(was - now) FILTER (WHERE was <> 0 AND now <> 0 AND was - now >= 1e-6), 0) AS contracted,
+       count(*) FILTER (WHERE was = 0) AS units_opened, count(*) FILTER (WHERE now = 0) AS units_closed
+FROM m WHERE year IN (SELECT year FROM years) AND (now <> 0 OR was <> 0)
+GROUP BY ALL"""
+
+EMPLOYER_DISCLOSURE_AUDIT_SQL = f"""
+WITH {_LISTING_CTES},
+r AS (
+  SELECT l."YEAR" AS year, a.area_type, a.area_id, t.sector_code, UI_ACCT_NUM || '/' || RUN AS unit,
+         coalesce('e' || EIN, 'a' || UI_ACCT_NUM) AS employer, (M1EMP + M2EMP + M3EMP) / 12 AS jobs
+  FROM latest l JOIN area_counties a ON a.county_fips = l.CNTY
+  JOIN industry_tree t ON t.naics6_code = l.naics AND t.naics_year = {_EDITION.format(year='l."YEAR"')}
+  WHERE Quarter IN (1, 2, 3, 4) AND CNTY <> '900' AND OWN_CODE = '5'
+),
+u AS (SELECT year, area_type, area_id, sector_code, unit, coalesce(sum(jobs), 0) AS jobs FROM r GROUP BY ALL),
+e AS (SELECT year, area_type, area_id, sector_code, employer, coalesce(sum(jobs), 0) AS jobs FROM r GROUP BY ALL),
+uc AS (SELECT year, area_type, area_id, sector_code, sum(jobs) AS jobs, count(*) AS establishments, max(jobs) AS largest_establishment FROM u GROUP BY ALL),
+ec AS (SELECT year, area_type, area_id, sector_code, count(*) AS employers, max(jobs) AS largest_employer FROM e GROUP BY ALL)
+SELECT * FROM uc JOIN ec USING (year, area_type, area_id, sector_code)
+WHERE (employers <= 3 OR (jobs <> 0 AND largest_employer / jobs >= 0.8 - 1e-9))
+  AND NOT (establishments <= 3 OR (jobs <> 0 AND largest_establishment / jobs >= 0.8 - 1e-9))"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobcells.operators import forecast
+from jobcells.operators.frames import single_value, stack, to_long, to_wide
 from jobcells.plans.run import EstimatesRun
 from jobcells.session import new_work_dir
 from jobcells.sources.files import read_csv_export, write_by_area_level, write_csv
@@ -86,3 +87,42 @@ def macro_indicator_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     last = labelled.agg(F.max(F.year("date"))).first()[0] or 1990
     dates = [f"{y}-01-01" for y in range(1990, last + 1)]
     return forecast.indicator_matrix(labelled, dates)
+
+
+def _indicator_file(spark: SparkSession, series: DataFrame, out: str) -> DataFrame:
+    """One source's named series as a header CSV with a column per year; the file read back in long form."""
+    rows = series.select("series_id", "var", F.year("date").alias("year"), "value")
+    years = sorted(r[0] for r in rows.select("year").distinct().collect())
+    back = _csv_round_trip(spark, to_wide(rows, ["series_id", "var"], "year", "value", years), out)
+    return to_long(back, ["series_id", "var"], [str(y) for y in years], "year")
+
+
+def forecast_input_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every file that the forecasting model reads, one header CSV each, and return them all in long form.
+
+    Jobs by area level, macro and vendor series have a column per year, the
+    demographic and commuting drivers a row per year.  Nulls are written as NA.
+    Two values for one variable and year of a file are refused.
+    """
+    run = EstimatesRun(spark, tables_dir)
+    out = out_dir or f"{run.work_dir}/forecast_inputs"
+    labels = run.tables.series_labels
+    matrix = materialize(spark, f"{run.work_dir}/jobs_matrix", lambda: forecast.forecast_jobs_matrix(run.combined(), labels))
+    files = {}
+    for level in ("county", "state", "region"):
+        years = [single_value(y, "variable and year").alias(y) for y in YEAR_COLUMNS]
+        rows = matrix.where(F.col("area_type") == level).groupBy("var").agg(*years)
+        back = _csv_round_trip(spark, rows, f"{out}/{level}_jobs_est")
+        files[f"{level}_jobs_est"] = to_long(back, ["var"], YEAR_COLUMNS, "year")
+    named = forecast.label_series(forecast.annual_average(run.tables.indicator_observations), labels)
+    for source in ("macro", "vendor"):
+        files[f"{source}_vars"] = _indicator_file(spark, named.where(F.col("source") == source), f"{out}/{source}_vars")
+    for name, drivers in (("demo_vars", demographic_drivers), ("lehd_vars", commuting_drivers)):
+        back = drivers(spark, tables_dir, f"{out}/{name}")
+        files[name] = to_long(back, ["year"], [c for c in back.columns if c != "year"], "var")
+    return stack(files, tag="file").select("file", "series_id", "var", F.col("year").cast("int"), F.col("value").cast("double"))
+
+
+def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vendor's forecast releases, each value beside the one released before it."""
+    return forecast.forecast_revisions(Landed(spark, tables_dir).indicator_observations.where(F.col("source") == "vendor"))

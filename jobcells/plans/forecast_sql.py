@@ -128,3 +128,42 @@ SELECT a.source, a.series_id, l.var,
 FROM annual a JOIN lab l ON a.series_id = l.series_id
 WHERE year(a.date) >= 1990
 GROUP BY a.source, a.series_id, l.var"""
+
+
+_SERIES_CTES = f"""annual AS ({ANNUAL_INDICATOR_SERIES_SQL}),
+lab AS (
+  SELECT DISTINCT series_id, coalesce(var, 'jobs_' || ind || '_us') AS var
+  FROM series_labels WHERE series_id IS NOT NULL AND (var IS NOT NULL OR ind IS NOT NULL)
+),
+series AS (
+  SELECT source || '_vars' AS file, a.series_id, l.var, year(a.date) AS year, a.value
+  FROM annual a JOIN lab l ON a.series_id = l.series_id WHERE year(a.date) >= 1990
+)"""
+
+FORECAST_INPUT_FILES_SQL = f"""
+WITH {_MATRIX_CTES}, {_SERIES_CTES}
+SELECT area_type || '_jobs_est' AS file, CAST(NULL AS VARCHAR) AS series_id, var, CAST(y AS INTEGER) AS year, v AS value
+FROM matrix UNPIVOT INCLUDE NULLS (v FOR y IN ({", ".join(f'"{y}"' for y in _YEARS)}))
+WHERE area_type IN ('county', 'state', 'region')
+UNION ALL
+SELECT s.file, s.series_id, s.var, y.year, n.value
+FROM (SELECT DISTINCT file, series_id, var FROM series) s
+JOIN (SELECT DISTINCT file, year FROM series) y ON y.file = s.file
+LEFT JOIN series n ON n.file = s.file AND n.series_id = s.series_id AND n.var = s.var AND n.year = y.year
+UNION ALL
+SELECT 'demo_vars', NULL, var, year, v
+FROM ({DEMOGRAPHIC_DRIVERS_SQL}) UNPIVOT INCLUDE NULLS (v FOR var IN (COLUMNS(* EXCLUDE (year))))
+UNION ALL
+SELECT 'lehd_vars', NULL, u.var, year, CASE u.var WHEN 'lehd_commute_qx' THEN CAST(lehd_commute_qx AS DOUBLE) ELSE lehd_mjhr_qx END
+FROM ({COMMUTING_DRIVERS_SQL}), (VALUES ('lehd_commute_qx'), ('lehd_mjhr_qx')) u(var)"""
+
+FORECAST_REVISIONS_SQL = """
+WITH rel AS (SELECT series_id, date, realtime_start AS vintage, value FROM indicator_observations WHERE source = 'vendor'),
+     once AS (SELECT DISTINCT * FROM rel),
+     linked AS (
+       SELECT r.*, (SELECT max(p.vintage) FROM once p WHERE p.series_id = r.series_id AND p.date = r.date AND p.vintage < r.vintage) AS prior_vintage
+       FROM rel r)
+SELECT l.series_id, l.date, l.vintage, l.value, l.prior_vintage, p.value AS prior_value, l.value - p.value AS revision,
+       CASE WHEN p.value <> 0 THEN (l.value - p.value) / p.value END AS revision_rate,
+       l.vintage = (SELECT max(vintage) FROM once m WHERE m.series_id = l.series_id AND m.date = l.date) AS latest
+FROM linked l LEFT JOIN once p ON p.series_id = l.series_id AND p.date = l.date AND p.vintage = l.prior_vintage"""

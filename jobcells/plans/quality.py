@@ -132,3 +132,8 @@ def select_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
         drop=frames.Columns(contains=("ws", "inc"), prefixes=("f_",)),
         zero_fill=frames.Columns(pattern=r"^(prop|jobs|firms)$"),
     )
+
+
+def annual_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual rows of the state's payroll extract, county from the area code, named columns kept."""
+    return payroll.annual_extract(Landed(spark, tables_dir).state_payroll_extract)

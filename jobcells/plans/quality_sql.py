@@ -50,3 +50,8 @@ GROUP BY 1, 2, 3"""
 # Ordered establishment sizes the approximate quantiles are held against.
 ESTABLISHMENT_SIZES_SQL = f"""WITH {_LISTING_CTES}
 SELECT year, sector_code, avg_emp_annual FROM listing WHERE own_code = '5' AND avg_emp_annual IS NOT NULL"""
+
+ANNUAL_EXTRACT_SQL = """
+SELECT right(Area, 3) AS county_fips, Areaname, Periodyear, Ownership, OwnershipDesc, Code, Title, Avgemp,
+       Estab, Month1, Month2, Month3, Totwage, Avgwkwage, Timeperiod
+FROM state_payroll_extract WHERE Period = '00'"""

@@ -58,4 +58,4 @@ def streaming_quarantine_quarters(
     query.awaitTermination()
     none = spark.createDataFrame([], ESTABLISHMENT_QUARTERS)
     schema = validation.quarantined(validation.with_reason(none, tree, editions)).schema
-    return spark.read.schema(schema).parquet(f"{root}/quarantined")
+    return spark.read.schema(schema).parquet(f"{root}/quarantined").select(*schema.fieldNames())

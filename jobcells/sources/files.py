@@ -36,8 +36,17 @@ def schema_from_layout(layout: DataFrame, name_col: str = "field_name", type_col
 
 
 def scan_csv_with_layout(spark: SparkSession, paths: str | Sequence[str], layout: DataFrame) -> DataFrame:
-    """Header CSV files typed by position from a layout table (Text, Date, Numeric; else text)."""
-    return scan_csv(spark, paths, schema_from_layout(layout))
+    """Header CSV files named and typed by position from a layout table (Text, Date, Numeric; else text).
+
+    Headers are skipped, whatever they say.  Text stays as it is, line breaks in
+    quotes included; only a field without any text or quotes is null.  A row
+    with more or fewer fields than the layout, or one that its type can't hold,
+    ends the job in the task that reads it.
+    """
+    reader = spark.read.schema(schema_from_layout(layout)).options(
+        header=True, escape='"', multiLine=True, nullValue="\0", mode="FAILFAST"  # no field is a lone zero character
+    )
+    return reader.csv(paths)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
@@ -45,7 +54,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out = df.repartition(1) if single_file else df  # only the write itself is one task
     out.write.mode("overwrite").option("header", True).option("nullValue", NULL_TEXT).option(
         "emptyValue", ""
-    ).option("escape", '"').csv(path)
+    ).options(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

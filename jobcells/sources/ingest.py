@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobcells.operators import validation
+from jobcells.operators.frames import stack
 from jobcells.sources.batches import BatchTable, list_files
+from jobcells.sources.files import scan_csv_with_layout
 from jobcells.sources.stages import write_table
 from jobcells.sources.tables import (
     ESTABLISHMENT_QUARTERS,
@@ -118,28 +120,33 @@ def ingest_farm_census(spark: SparkSession, pattern: str, target: str, fmt: str
 NAICS_COLUMN = re.compile(r"^naics\d{2,4}_")
 
 
-def harmonize_vintage(df: DataFrame, vintage: int, code_column: str = "industry_code") -> DataFrame:
-    """One release in the common layout: vintage first, lower-case names, the edition-specific
-    industry code column (``naicsNNNN_...``) renamed to ``code_column``."""
-    cols = []
-    for c in df.columns:
-        name = c.lower()
-        if NAICS_COLUMN.match(name):
-            name = code_column
-        cols.append(F.col(f"`{c}`").alias(name))
-    body = df.select(*cols)
-    if "vintage" in body.columns:
-        body = body.drop("vintage")
-    return body.select(F.lit(int(vintage)).cast("int").alias("vintage"), *body.columns)
+def harmonize_vintage(release: DataFrame, vintage: int, code_column: str = "naics") -> DataFrame:
+    """One release in the common layout: vintage first, lower-case names, one name for the industry code.
 
+    The code's own name changes with the classification edition
+    (``NAICS2017_CODE``); a release without exactly one such column is refused.
+    """
+    codes = [c for c in release.columns if NAICS_COLUMN.match(c.lower())]
+    if len(codes) != 1:
+        raise ValueError(f"the release of {vintage} has {len(codes)} industry code columns, not one: {codes}")
+    names = {c: code_column if c == codes[0] else c.lower() for c in release.columns}
+    kept = [F.col(f"`{c}`").alias(name) for c, name in names.items() if name != "vintage"]
+    return release.select(F.lit(int(vintage)).cast("int").alias("vintage"), *kept)
 
-def stack_vintages(frames: Mapping[int, DataFrame]) -> DataFrame:
-    """Harmonized releases appended by name; absent columns become null."""
-    out = None
-    for vintage, frame in sorted(frames.items()):
-        h = harmonize_vintage(frame, vintage)
-        out = h if out is None else out.unionByName(h, allowMissingColumns=True)
-    return out
+
+def stack_vintages(releases: Mapping[int, DataFrame]) -> DataFrame:
+    """Harmonized releases, every row kept, matched by column name; a column that a release lacks is null for it."""
+    return stack([harmonize_vintage(release, vintage) for vintage, release in sorted(releases.items())])
+
+
+def load_public_payroll_files(spark: SparkSession, paths: str | Sequence[str], layout: DataFrame, target: str) -> DataFrame:
+    """Write landed public payroll files as one table at ``target`` and return it.
+
+    Column names and types come from the ``layout`` table by position.
+    """
+    rows = scan_csv_with_layout(spark, paths, layout)
+    write_table(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def missing_vintages(available: DataFrame, held: DataFrame, since: int = 2000) -> DataFrame:

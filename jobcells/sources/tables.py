@@ -71,6 +71,12 @@ WORKFORCE_FLOWS = _schema(
     ("net_commute", L), ("primary_jobs", L), ("all_jobs", L),
 )
 
+STATE_PAYROLL_EXTRACT = _schema(
+    ("Areatype", S), ("Area", S), ("Areaname", S), ("Periodyear", I), ("Periodtype", S), ("Period", S), ("Ownership", S),
+    ("OwnershipDesc", S), ("Code", S), ("Title", S), ("Naicsector", S), ("Industry", S), ("SortIndCode", I), ("Avgemp", D),
+    ("Estab", L), ("Month1", D), ("Month2", D), ("Month3", D), ("Totwage", D), ("Avgwkwage", D), ("Timeperiod", S), ("Suppress", S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "establishment_quarters": ESTABLISHMENT_QUARTERS,
     "legacy_establishments": LEGACY_ESTABLISHMENTS,
@@ -84,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "population_by_age": POPULATION_BY_AGE,
     "county_demographics": COUNTY_DEMOGRAPHICS,
     "workforce_flows": WORKFORCE_FLOWS,
+    "state_payroll_extract": STATE_PAYROLL_EXTRACT,
 }
 
 

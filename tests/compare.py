@@ -11,7 +11,7 @@ import pandas as pd
 TABLES = [
     "establishment_quarters", "legacy_establishments", "industry_tree", "area_counties", "nonemployer_counts",
     "published_cells", "indicator_observations", "series_labels", "farm_census", "population_by_age",
-    "county_demographics", "workforce_flows",
+    "county_demographics", "workforce_flows", "state_payroll_extract",
 ]
 
 

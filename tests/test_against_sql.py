@@ -16,10 +16,12 @@ JOBS = {
         "proprietor_area_cells", "nowcast_proprietors", "combined_job_estimates", "region_rollup",
         "suppression_flags", "release_jobs", "suppressed_totals", "margin_disclosure_check",
         "compare_vintages", "nowcast_proprietors_to_latest", "published_cell_drift",
+        "quarter_revision_history", "job_creation_and_loss", "employer_disclosure_audit",
     ],
     "forecast": [
         "forecast_jobs_matrix", "export_by_area_level", "demographic_drivers", "commuting_drivers",
         "series_id_grid", "county_labour_series", "annual_indicator_series", "macro_indicator_matrix",
+        "forecast_input_files", "forecast_revisions",
     ],
     "agriculture": [
         "farm_operators", "farm_workers", "parse_withheld_number", "complete_panel", "interpolate_linear",
@@ -32,7 +34,7 @@ JOBS = {
     ],
     "quality": [
         "survey_extract", "census_param_values", "slice_cells", "distinct_codes", "duplicate_quarter_keys",
-        "missing_vintages", "quarantine_bad_quarters", "select_measures",
+        "missing_vintages", "quarantine_bad_quarters", "select_measures", "annual_extract",
     ],
     "streaming": ["streaming_establishment_years", "streaming_payroll_cells", "streaming_quarantine_quarters"],
 }
@@ -59,6 +61,10 @@ ODD_CASES = [
     ("loading", "upsert_quarter_corrections"),
     ("quality", "quarantine_bad_quarters"),
     ("streaming", "streaming_payroll_cells"),
+    ("estimates", "quarter_revision_history"),
+    ("estimates", "job_creation_and_loss"),
+    ("estimates", "employer_disclosure_audit"),
+    ("forecast", "forecast_revisions"),
 ]
 
 
