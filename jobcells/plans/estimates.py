@@ -13,11 +13,11 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobcells.operators import disclosure, dynamics, payroll, proprietors
+from jobcells.operators import bounds, disclosure, dynamics, payroll, proprietors
 from jobcells.plans.loading import RELEASE_SCHEMA
 from jobcells.plans.run import EstimatesRun
 from jobcells.sources.releases import ReleaseStore
-from jobcells.sources.stages import write_table
+from jobcells.sources.stages import materialize, write_table
 from jobcells.sources.tables import Landed
 
 
@@ -128,8 +128,6 @@ def iterative_complementary_suppression(spark: SparkSession, tables_dir: str) ->
     counter = itertools.count()
 
     def keep(df: DataFrame) -> DataFrame:
-        from jobcells.sources.stages import materialize
-
         return materialize(spark, f"{run.work_dir}/suppression_round_{next(counter)}", lambda: df, reuse=False)
 
     return disclosure.iterative_suppression(run.suppression_flags(), run.tables.area_counties, keep)
@@ -186,3 +184,14 @@ def employer_disclosure_audit(spark: SparkSession, tables_dir: str) -> DataFrame
     private = current.where(payroll.usable_quarter() & payroll.usable_county() & (F.col("OWN_CODE") == payroll.PRIVATE))
     classified = payroll.attach_industry_hierarchy(private, run.tables.industry_tree, run.editions, "naics")
     return disclosure.hidden_by_employer(classified, run.tables.area_counties)
+
+
+def suppressed_cell_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely a reader of the public jobs table can pin down each masked cell."""
+    run = EstimatesRun(spark, tables_dir)
+    counter = itertools.count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        return materialize(spark, f"{run.work_dir}/cell_bounds_{next(counter)}", lambda: df, reuse=False)
+
+    return bounds.suppressed_cell_bounds(run.suppression_flags(), run.tables.area_counties, keep)
