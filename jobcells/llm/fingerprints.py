@@ -7,8 +7,10 @@ two bits are summed in the halves of one long, which keeps a document's votes
 in 64 sums that Spark combines before it shuffles them.
 
 :func:`within_radius` finds fingerprints at a small Hamming distance.  The 128
-bits are cut into ``radius + 1`` blocks; two fingerprints that close agree in
-one whole block, so one table for each block, keyed by it, finds them all.
+bits are cut into ``radius // 2 + 1`` blocks, so two fingerprints that close
+differ in at most one bit of some block.  There is one table for each block,
+keyed by it; queries look up their blocks as they are and with each single bit
+changed, and so find them all.
 
 Odd rows: a null or empty text has no terms and the fingerprint zero.  Rows
 without an id come before all others in the order of ids.  Repeated rows give
@@ -28,7 +30,8 @@ from jobcells.llm.common import read_documents, staged
 
 SHINGLE_WORDS = 3
 BITS = 128
-MAX_BITS = 3
+#: One changed word moves a text of 80 to 200 words by at most so many bits in nine of ten cases, a longer one by fewer.
+MAX_BITS = 13
 QUERY_EVERY = 100
 PAIR = 0x0000000100000001
 HALF = 0xFFFFFFFF
@@ -37,28 +40,27 @@ HALF = 0xFFFFFFFF
 def with_next(rows: DataFrame, order: list[str], value: Column, name: str) -> DataFrame:
     """``rows`` with the ``value`` of the next row by ``doc_id``, then ``order``; after the last comes the first.
 
-    Ids are cut into ranges.  The first rows of each range also go to the
-    range before it, so no range waits for another and no task sees all rows.
+    Ids are cut into ranges of about as many rows each.  The first rows of each
+    range also go to the range before it, so no range waits for another and no
+    task sees all rows.
     """
-    spark = rows.sparkSession
-    low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, high = (0, 0) if low is None else (low, high)
-    width = (high - low + 2) // (16 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
-    key = F.coalesce("doc_id", F.lit(low - 1))
-    rows = rows.withColumn("_key", key).withColumn("_range", F.floor((F.col("_key") - (low - 1)) / width))
-    ranges = rows.groupBy("_range").agg(F.min("_key").alias("_first"))
+    parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)
+    above = F.filter(F.array(*(F.lit(cut) for cut in sorted(set(cuts)))), lambda cut: cut <= F.col("doc_id"))
+    rows = rows.withColumn("_range", F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(above)))
+    ranges = rows.groupBy("_range").agg(F.min("doc_id").alias("_first"))
     across = Window.partitionBy(F.lit(0)).orderBy("_range")  # one row for each range
     last = F.last("_range").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ranges = ranges.withColumn("_before", F.coalesce(F.lag("_range").over(across), last))
-    own = F.struct(F.col("_range").alias("to"), F.lit(False).alias("copy"))
-    before = F.struct(F.col("_before").alias("to"), F.lit(True).alias("copy"))
-    places = F.when(F.col("_key") == F.col("_first"), F.array(own, before)).otherwise(F.array(own))
-    rows = rows.join(F.broadcast(ranges), "_range").withColumn("_at", F.explode(places))
-    within = Window.partitionBy("_at.to").orderBy("_at.copy", "_key", *order)
-    return (
-        rows.withColumn(name, F.lead(value).over(within)).withColumn("_row", F.row_number().over(within))
-        .where("not _at.copy").withColumn("_range", F.col("_at.to")).drop("_key", "_first", "_before", "_at")
-    )
+    own = F.struct(F.col("_range").alias("_to"), F.lit(False).alias("_copy"))
+    before = F.struct(F.col("_before").alias("_to"), F.lit(True).alias("_copy"))
+    places = F.when(F.col("doc_id").eqNullSafe(F.col("_first")), F.array(own, before)).otherwise(F.array(own))
+    # plain columns: what is partitioned by a field of a struct would be shuffled again
+    kept = [c for c in rows.columns if c != "_range"]
+    rows = rows.join(F.broadcast(ranges), "_range").select(*kept, F.inline(places))
+    within = Window.partitionBy("_to").orderBy("_copy", "doc_id", *order)
+    rows = rows.withColumn(name, F.lead(value).over(within)).withColumn("_row", F.row_number().over(within))
+    return rows.where("not _copy").withColumnRenamed("_to", "_range").drop("_copy")
 
 
 def votes(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -87,21 +89,33 @@ def distance(a: str, b: str) -> Column:
     return F.bit_count(F.col(f"{a}.high").bitwiseXOR(F.col(f"{b}.high"))) + F.bit_count(F.col(f"{a}.low").bitwiseXOR(F.col(f"{b}.low")))
 
 
+def _blocks(radius: int) -> list[tuple[str, int, int]]:
+    """Half, first bit and width of each of ``radius // 2 + 1`` blocks."""
+    count = radius // 2 + 1
+    halves = [("low", -(-count // 2)), ("high", count // 2)] if count > 1 else [("low", 1)]
+    return [(half, k * 64 // n, (k + 1) * 64 // n - k * 64 // n) for half, n in halves for k in range(n)]
+
+
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     """Pairs ``(query, print)`` of distinct fingerprints at most ``radius`` bits apart.
 
     Both tables have a struct column ``fingerprint`` (``high``, ``low``).
     """
-    width = -(-BITS // (radius + 1))
-    digits = F.concat(*(F.lpad(F.conv(F.hex(f"fingerprint.{half}"), 16, 2), 64, "0") for half in ("high", "low")))
-    blocks = F.array(*(F.xxhash64(F.lit(k), F.substring("bits", k * width + 1, width)) for k in range(radius + 1)))
-
-    def tables(rows: DataFrame, name: str) -> DataFrame:
-        keyed = rows.select("fingerprint").distinct().withColumn("bits", digits)
-        return keyed.select(F.col("fingerprint").alias(name), F.explode(blocks).alias("block"))
 
-    pairs = tables(queries, "query").join(tables(prints, "print"), "block").where(distance("query", "print") <= radius)
-    return pairs.select("query", "print").distinct()
+    def key(number: int, half: str, start: int, width: int, changed: int | None = None) -> Column:
+        """The block's table and bits, one of them changed."""
+        bits = F.shiftrightunsigned(f"fingerprint.{half}", start)
+        bits = bits if width == 64 else bits.bitwiseAND(F.lit((1 << width) - 1))
+        if changed is not None:
+            bits = bits.bitwiseXOR(F.shiftleft(F.lit(1).cast("long"), changed))
+        return F.xxhash64(F.lit(number), bits)
+
+    places = [(number, *place) for number, place in enumerate(_blocks(radius))]
+    keys = [key(*place) for place in places]
+    near = keys + [key(*place, changed) for place in places for changed in range(place[-1])]
+    one = queries.select("fingerprint").distinct().select(F.col("fingerprint").alias("query"), F.explode(F.array(*near)).alias("block"))
+    two = prints.select("fingerprint").distinct().select(F.col("fingerprint").alias("print"), F.explode(F.array(*keys)).alias("block"))
+    return one.join(two, "block").where(distance("query", "print") <= radius).select("query", "print").distinct()
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
