@@ -105,24 +105,27 @@ def match_notices(blocks: DataFrame, keys: list[str], notices: list[tuple[str, s
 
 
 def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """Words, phrase places, labels and the best match of every row's text."""
+    """Words, phrase places, labels and the best match of every row's text.
+
+    Notices go back to rows by a digest of the text, which no new partitioning of ``docs`` can change.
+    """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"))
-    blocks = windows(rows.select("row", words_of(F.col("text")).alias("words")), ["row"], notices)
-    found = staged(match_notices(blocks, ["row"], notices, containment), "notices")
-    found = found.groupBy("row").agg(F.collect_set("label").alias("matched"), F.max("containment").alias("best"))
+    rows = docs.select("doc_id", F.md5(text).alias("digest"), text.alias("text"))
+    blocks = windows(rows.select("digest", words_of(F.col("text")).alias("words")), ["digest"], notices)
+    found = staged(match_notices(blocks, ["digest"], notices, containment), "notices")
+    found = found.groupBy("digest").agg(F.collect_set("label").alias("matched"), F.max("containment").alias("best"))
 
-    rows = rows.select("doc_id", "row", words_of(F.col("text")).alias("words"))
+    rows = rows.select("doc_id", "digest", words_of(F.col("text")).alias("words"))
     named = F.array_contains("words", "license")
     for label, phrase in PHRASES.items():
         none = F.array().cast("array<int>")
         rows = rows.withColumn(label, F.when(named, _phrase_starts(F.col("words"), phrase)).otherwise(none))
     places = F.concat(*PHRASES)
     labels = F.filter(F.array(*(F.when(F.size(label) > 0, F.lit(label)) for label in PHRASES)), lambda x: x.isNotNull())
-    rows = rows.select("doc_id", "row", F.size("words").cast("long").alias("n_words"), places.alias("places"), labels.alias("labels"))
+    rows = rows.select("doc_id", "digest", F.size("words").cast("long").alias("n_words"), places.alias("places"), labels.alias("labels"))
     every = F.array_union("labels", F.coalesce("matched", F.array().cast("array<string>")))
     score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
-    return rows.join(found, "row", "left").select(
+    return rows.join(found, "digest", "left").select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
         F.array_join(F.sort_array("labels"), ",").alias("base_labels"), F.array_join(F.sort_array(every), ",").alias("labels"), score.alias("score"),
