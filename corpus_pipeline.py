@@ -2,6 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept and
 the folder of tables, and is written as Parquet before the next one starts.
+
+Odd rows: null and empty texts are one more text, of which one copy stays.  Rows
+without an id are judged by their text.  Equal texts leave the one with the
+largest id, near duplicates the one with the smallest.  Repeated rows leave one.
+An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -15,6 +20,9 @@ from jobcells.llm.packing import pack, vocabulary_path
 from jobcells.llm.quality import keep_good_documents
 from jobcells.llm.secrets import mask_secrets
 
+#: Documents in one training sequence, at most: more would leave each too little context to learn from.
+MAX_DOCUMENTS = 32
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that read unlike trusted ones of their language."""
@@ -37,8 +45,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return pack(docs, vocabulary_path(), with_ids=True)
+    """Pack the documents' tokens into training sequences of a bounded number of documents."""
+    return pack(docs, vocabulary_path(), with_ids=True, max_documents=MAX_DOCUMENTS)
 
 
 STAGES = [

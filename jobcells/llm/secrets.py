@@ -1,10 +1,12 @@
 """Secrets in texts: known patterns, and strings that look drawn at random.
 
 Two character Markov models, one of random strings and one of ordinary
-identifiers, are compared by their log-likelihood ratio.  They are trained on
-the corpus itself: what the patterns find is the labelled sample of random
-strings, everything else in the texts that of ordinary ones.  A long token is
-reported when the ratio favours the random model by ``MIN_RATIO`` nats.
+identifiers, are compared by their log-likelihood ratio.  What the patterns find
+in the corpus is the labelled sample of random strings.  Ordinary strings have
+two samples with equal say: the identifiers, paths and dividers listed in
+``ORDINARY``, and the corpus without its long tokens, which may be either.  A
+long token is reported when the ratio favours the random model by ``MIN_RATIO``
+nats.
 
 Odd rows: a null or empty text has no spans.  Repeated rows give repeated
 results.  With no labelled secret at all the random model is uniform.  An
@@ -33,6 +35,8 @@ PATTERNS = {
 RANDOM = "random"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIN_RATIO = 16.0
+#: Pairs that a symbol's overall share weighs as much as.
+PRIOR = 20
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SYMBOLS = len(ALPHABET) + 1  # 0 stands for every other character
 CODES = np.zeros(256, dtype=np.int32)
@@ -40,6 +44,25 @@ CODES[list(ALPHABET)] = np.arange(1, SYMBOLS)
 #: Runs of hexadecimal digits long enough to report; shorter ones, nearly every word, need no look.
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
+#: Names as programs, file systems and documents have them, numbers, and lines that divide text: none is a secret.
+ORDINARY = """
+getUserById setAccountName findAllOrdersByCustomer isValidEmailAddress updateShippingAddress createNewSession
+parseJsonResponse toStringWithoutSpaces handleMouseClickEvent onSubmitButtonPressed loadConfigurationFromFile
+AbstractConnectionFactory HttpRequestHandler InvalidArgumentException DefaultMessageConverter UserProfileController
+XmlDocumentBuilder KeyValueStoreClient BackgroundTaskScheduler ThreadPoolExecutor JavaScriptObjectNotation
+max_retry_count default_time_zone is_feature_enabled total_number_of_rows customer_billing_address created_at_timestamp
+read_from_standard_input write_to_temporary_file number_of_open_connections last_modified_by_user
+MAXIMUM_BUFFER_SIZE DEFAULT_REQUEST_TIMEOUT ENVIRONMENT_VARIABLE_NAME LOG_LEVEL_WARNING APPLICATION_ROOT_DIRECTORY
+usr/local/bin/python home/user/documents/projects/report var/log/system/messages etc/network/interfaces/default
+src/main/java/com/example/service/impl opt/software/share/licenses tests/unit/resources/expected/output
+www/static/images/background docs/getting-started/installation api/v1/customers/orders/items org/example/core/utils
+content-security-policy access-control-allow-origin application/x-www-form-urlencoded text/plain-with-line-breaks
+state-of-the-art-technology previous-and-next-buttons main-navigation-container end-of-life-announcement
+4150937286401957 20240115103000123456 8800123456789012 1700000000000000000 2024-01-15-release-notes chapter-12-section-3 version-2-0-1-beta backup_2023_12_31_final page-1-of-250
+-------------------------------- ================================ ________________________________ ++++++++++++++++++++++++++++++++
+--------================-------- //////////////////////////////// +--------------+--------------+ -=-=-=-=-=-=-=-=-=-=-=-=-
+""".split()
+
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
@@ -59,30 +82,37 @@ def _pairs(texts: list[str]) -> np.ndarray:
     return np.bincount(codes[:-1] * SYMBOLS + codes[1:], minlength=SYMBOLS * SYMBOLS)
 
 
+def _rates(pairs: np.ndarray) -> np.ndarray:
+    """The probability of each symbol after each other one; rarely seen ones lean on the symbols' overall shares."""
+    pairs = pairs.reshape(SYMBOLS, SYMBOLS)
+    share = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * SYMBOLS)
+    return (pairs + PRIOR * share) / (pairs.sum(axis=1, keepdims=True) + PRIOR)
+
+
 def train(docs: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of every pair of symbols, random against ordinary, counted over all texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        secret, every = np.zeros((2, SYMBOLS * SYMBOLS), dtype=np.int64)
+        secret, plain = np.zeros((2, SYMBOLS * SYMBOLS), dtype=np.int64)
         for batch in batches:
             texts = [x for x in batch["text"].to_pylist() if x]
-            every += _pairs(texts)
+            plain += _pairs([CANDIDATE.sub("\n", text) for text in texts])
             values = []
             for text in texts:
                 for kind, start, end in known_spans(text):
                     value = text[start:end]
                     values.append(PATTERNS["assign"][0].match(value)[2] if kind == "assign" else value)
             secret += _pairs(values)
-        pairs = np.flatnonzero(every)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs, secret[pairs], every[pairs])], ["pair", "secret", "every"])
+        pairs = np.flatnonzero(secret + plain)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs, secret[pairs], plain[pairs])], ["pair", "secret", "plain"])
 
-    rows = docs.select("text").mapInArrow(counted, "pair long, secret long, every long")
-    random, ordinary = np.full((2, SYMBOLS * SYMBOLS), 0.5)
-    for r in rows.groupBy("pair").agg(F.sum("secret"), F.sum("every")).collect():  # one row for each pair of symbols at most
+    rows = docs.select("text").mapInArrow(counted, "pair long, secret long, plain long")
+    random, running = np.zeros((2, SYMBOLS * SYMBOLS))
+    for r in rows.groupBy("pair").agg(F.sum("secret"), F.sum("plain")).collect():  # one row for each pair of symbols at most
         random[r[0]] += r[1]
-        ordinary[r[0]] += max(0, r[2] - r[1])
-    rates = [np.log(m / m.sum(axis=1, keepdims=True)) for m in (random.reshape(SYMBOLS, -1), ordinary.reshape(SYMBOLS, -1))]
-    return rates[0] - rates[1]
+        running[r[0]] += r[2]
+    # a key may use any characters, also where the labelled ones are mostly hexadecimal
+    return np.log((_rates(random) + 1 / SYMBOLS) / 2) - np.log((_rates(running) + _rates(_pairs(ORDINARY))) / 2)
 
 
 def random_spans(text: str, ratios: np.ndarray, known: list[tuple[str, int, int]], min_ratio: float) -> list[tuple[str, int, int]]:
