@@ -10,7 +10,7 @@ have equal anchors; one without such a symbol is its own anchor.
 
 Documents are dealt into blocks of bounded size.  First the blocks exchange
 their anchors, once each.  Only windows whose anchor occurs in other places
-are then exchanged as 96-bit digests of all their words, which settles which
+are then exchanged as 88-bit digests of all their words, which settles which
 document has a window first.  Copies within a block cost one row, so a passage
 that every document has costs one row for each block.
 
@@ -22,7 +22,7 @@ table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +40,15 @@ BLOCK_CHARS = 4_000_000
 #: A word counts this much and its characters up to half as much again, so more words beat longer ones: they are rarer together.
 WORD_SIZE = 42
 NO_ID = np.iinfo(np.int64).max
-#: A row of what blocks exchange: the block, a 96-bit key, and the smallest id of a document that has it.
-KEYS = ["block", "one", "two", "owner"]
+#: A row of what blocks send: their number below 24 bits of the key, the key's other 64 bits, and the smallest id of a document that has it.
+SENT = ["place", "one", "owner"]
+#: A row of what they get back.
+TOLD = ["block", "one", "owner"]
 U = np.uint64
+#: Where the key's first bits begin beside the block's number.
+KEY_BITS = 40
+#: Anchors are compared by this many bits; a chance match only sends a few windows more.
+ANCHOR_BITS = U((1 << 48) - 1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -97,7 +103,10 @@ class Symbols:
 
 
 class Block:
-    """The documents of one block as one sequence of word digests, with a wall after each document."""
+    """The documents of one block as one sequence of word digests, with a wall after each document.
+
+    Without ``rounds`` it has no anchors.
+    """
 
     def __init__(self, docs: pa.Table, words: int, rounds: int):
         self.ids = docs["doc_id"].combine_chunks()
@@ -106,9 +115,7 @@ class Block:
         lengths = np.array([len(w) + 1 for w in self.words], dtype=np.int64)
         self.ends = lengths.cumsum()
         digest = xxhash.xxh3_64_intdigest
-        name = np.fromiter((x for w in self.words for x in (*map(digest, w), 0)), dtype=U, count=lengths.sum())
-        size = np.fromiter((x for w in self.words for x in (*map(len, w), 0)), dtype=np.int64, count=len(name))
-        size = WORD_SIZE + np.minimum(size, WORD_SIZE // 2)
+        name = np.fromiter(chain.from_iterable((*map(digest, w), 0) for w in self.words), dtype=U, count=lengths.sum())
         wall = np.zeros(len(name), dtype=bool)
         wall[self.ends - 1] = True
         self.name, n = name.copy(), len(name)
@@ -118,6 +125,10 @@ class Block:
         at = np.arange(n)
         room = np.repeat(self.ends - 1, lengths) - at  # words from here to the document's end
         self.places = np.flatnonzero(room >= words)
+        if not rounds:
+            return
+        size = np.fromiter(chain.from_iterable((*map(len, w), 0) for w in self.words), dtype=np.int64, count=n)
+        size = WORD_SIZE + np.minimum(size, WORD_SIZE // 2)
         symbols, anchor = Symbols(name, size, at, at, wall), np.zeros(n, dtype=U)
         for number in range(1, rounds + 1):
             symbols = symbols.compressed(number)
@@ -143,22 +154,34 @@ def _least_owner(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _seen_elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of keys that several blocks have, with the key's smallest owner; rows come sorted by key and owner."""
+    """The rows of keys that several blocks have, with the key's smallest owner."""
+    for block, one, _, first, shared in _with_first_owner(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(x[shared]) for x in (block, one, first)], TOLD)
+
+
+def _owned_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of those rows the ones with a later owner of their own: to the others it is no news."""
+    for block, one, own, first, shared in _with_first_owner(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(x[shared & (own > first)]) for x in (block, one, first)], TOLD)
+
+
+def _with_first_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Block, key, own and smallest owner, and whether several rows have the key; rows come sorted by key and owner."""
     held, told = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = [batch[n].to_numpy() for n in KEYS]
+        columns = [batch[n].to_numpy() for n in SENT]
         if held is not None:  # the last row so far, which may share its key with the next
             columns = [np.append(h, c) for h, c in zip(held, columns, strict=True)]
-        _, one, two, owner = columns
-        same = (one[1:] == one[:-1]) & (two[1:] == two[:-1])
+        place, one, owner = columns
+        same = (one[1:] == one[:-1]) & (place[1:] >> KEY_BITS == place[:-1] >> KEY_BITS)
         head = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(one)), 0))
-        columns[3] = owner[head]
+        first = owner[head]
         shared = np.append(False, same) | np.append(same, False)
         last, shared[0] = bool(shared[-1]), shared[0] and not told
-        yield pa.RecordBatch.from_arrays([pa.array(x[shared]) for x in columns], KEYS)
-        held, told = [x[-1:] for x in columns], last
+        yield place & ((1 << KEY_BITS) - 1), one, owner, first, shared
+        held, told = [place[-1:], one[-1:], first[-1:]], last
 
 
 def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, rounds: int = ROUNDS) -> DataFrame:
@@ -170,29 +193,29 @@ def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, rounds: int = RO
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // BLOCK_CHARS + 1))
     blocks = docs.select("doc_id", "text", block.alias("block")).groupBy("block")
-    schema = ", ".join(f"{name} long" for name in KEYS)
+    sent, told = (", ".join(f"{name} long" for name in names) for names in (SENT, TOLD))
 
-    def exchanged(rows: DataFrame):
-        rows = rows.repartition("one", "two").sortWithinPartitions("one", "two", "owner")
-        return rows.mapInArrow(_seen_elsewhere, schema).groupBy("block")
+    def exchanged(rows: DataFrame, tell):
+        rows = rows.repartition("one").sortWithinPartitions("one", F.shiftright("place", KEY_BITS), "owner")
+        return rows.mapInArrow(tell, told).groupBy("block")
 
     def rows(docs: pa.Table, one: np.ndarray, two: np.ndarray, owner: np.ndarray) -> pa.Table:
-        number = np.full(len(one), docs["block"][0].as_py(), dtype=np.int64)
-        return pa.table([pa.array(x) for x in (number, one.view(np.int64), two.view(np.int64), owner)], KEYS)
+        place = two << U(KEY_BITS) | U(docs["block"][0].as_py())
+        return pa.table([pa.array(x) for x in (place.view(np.int64), one.view(np.int64), owner)], SENT)
 
     def anchors(docs: pa.Table) -> pa.Table:
-        names = np.unique(Block(docs, words, rounds).anchor)
+        names = np.unique(Block(docs, words, rounds).anchor & ANCHOR_BITS)
         return rows(docs, names, np.zeros_like(names), np.zeros(len(names), dtype=np.int64))
 
     def windows(docs: pa.Table, shared: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return rows_of_none
         here = Block(docs, words, rounds)
-        shared = np.isin(here.anchor, shared["one"].to_numpy().view(U))
+        shared = np.isin(here.anchor & ANCHOR_BITS, shared["one"].to_numpy().view(U))
         one, owner = here.digest(1)[shared], here.owner[here.places[shared]]
         names, least, inverse = _least_owner(one, owner)
         two = np.zeros(len(names), dtype=U)
-        two[inverse] = here.digest(2)[shared] >> U(32)
+        two[inverse] = here.digest(2)[shared] >> U(KEY_BITS)
         return rows(docs, names, two, least)
 
     def kept(docs: pa.Table, firsts: pa.Table) -> pa.Table:
@@ -202,12 +225,8 @@ def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, rounds: int = RO
         owner = here.owner[here.places]
         names, least, inverse = _least_owner(here.digest(1), owner)
         if firsts.num_rows:
-            one, two, first = (firsts[n].to_numpy() for n in KEYS[1:])
-            at = np.searchsorted(names, one.view(U))
-            check = np.zeros(len(names), dtype=U)
-            check[inverse] = here.digest(2) >> U(32)
-            same = check[at] == two.view(U)
-            least[at[same]] = np.minimum(least[at[same]], first[same])
+            # the key was this block's own, so its first 64 bits find it again
+            np.minimum.at(least, np.searchsorted(names, firsts["one"].to_numpy().view(U)), firsts["owner"].to_numpy())
         repeated = here.places[least[inverse] < owner]
         edges = np.zeros(len(here.name) + 1, dtype=np.int64)
         edges[repeated] += 1
@@ -224,10 +243,10 @@ def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, rounds: int = RO
 
     numbers = [T.StructField(name, T.LongType()) for name in ("n_words", "n_removed")]
     out = T.StructType([docs.schema["doc_id"], *numbers, T.StructField("kept", T.StringType())])
-    rows_of_none = pa.table([pa.array([], pa.int64())] * len(KEYS), KEYS)
+    rows_of_none = pa.table([pa.array([], pa.int64())] * len(SENT), SENT)
     none_kept = pa.table([pa.array([], to_arrow_type(f.dataType)) for f in out], out.names)
-    shared = exchanged(blocks.applyInArrow(anchors, schema))
-    firsts = exchanged(blocks.cogroup(shared).applyInArrow(windows, schema))
+    shared = exchanged(blocks.applyInArrow(anchors, sent), _seen_elsewhere)
+    firsts = exchanged(blocks.cogroup(shared).applyInArrow(windows, sent), _owned_earlier)
     return blocks.cogroup(firsts).applyInArrow(kept, out)
 
 
