@@ -200,6 +200,21 @@ def county_labour_series(grid: DataFrame, obs: DataFrame, since: int = 1990) ->
     return yearly.groupBy("county_fips", "var", "year").agg(F.avg("value").alias("value"))
 
 
+def area_labour_rates(series: DataFrame, areas: DataFrame, area_types: Sequence[str] = ("region", "metro", "state")) -> DataFrame:
+    """Unemployed, employed and the unemployment rate of larger areas, from the sums of their counties.
+
+    ``series`` is the yearly county labour series.  A county counts in a year
+    for which both of its measures are known.
+    """
+    measures = [F.max(F.when(F.col("var") == v, F.col("value"))).alias(v) for v in ("unem", "empl")]
+    counties = series.groupBy("county_fips", "year").agg(*measures).dropna(subset=["unem", "empl"])
+    larger = areas.where(F.col("area_type").isin(*area_types)).select("county_fips", "area_type", "area_id")
+    sums = counties.join(larger, "county_fips").groupBy("area_type", "area_id", "year").agg(
+        F.count(F.lit(1)).alias("counties"), F.sum("unem").alias("unem"), F.sum("empl").alias("empl")
+    )
+    return sums.withColumn("ur", F.try_divide(100 * F.col("unem"), F.col("unem") + F.col("empl")))
+
+
 MIN_OBSERVATIONS = {"macro": 12, "vendor": 4}
 
 

@@ -117,10 +117,10 @@ def current_quarter_versions(
     return latest.select("_seasid", *QUARTER_KEY, "_row.*")
 
 
-def annualize_quarters(current: DataFrame) -> DataFrame:
+def annualize_quarters(current: DataFrame, any_county: bool = False) -> DataFrame:
     """Establishment years from current quarter versions.
 
-    Keeps quarters 1-4 with a usable county, then per (year, establishment id,
+    Keeps quarters 1-4 with a usable county (or ``any_county``), then per (year, establishment id,
     6-digit code, ownership, county): employment is the null-skipping sum of
     each quarter's (m1 + m2 + m3) / 12 (a quarter with a null month adds
     nothing), wages are null-skipping sums, and name and address come from
@@ -128,7 +128,7 @@ def annualize_quarters(current: DataFrame) -> DataFrame:
     """
     if "_seasid" not in current.columns:
         current = current.withColumn("_seasid", establishment_id("UI_ACCT_NUM", "RUN"))
-    kept = current.where(usable_quarter() & usable_county())
+    kept = current.where(usable_quarter() if any_county else usable_quarter() & usable_county())
     first_row = F.struct(
         F.col("LGLNM").alias("lglname"),
         F.col("TRDNM").alias("trdname"),

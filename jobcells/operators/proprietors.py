@@ -138,6 +138,32 @@ def nowcast_proprietors(prop_cells: DataFrame, growth: DataFrame) -> DataFrame:
     return cells.unionByName(_nowcast_step(base, growth))
 
 
+def nowcast_backtest(prop_cells: DataFrame, growth: DataFrame) -> DataFrame:
+    """What the nowcast would have given for each released year, beside the released count and no growth.
+
+    Every year whose previous year was released too is nowcast in one pass.
+    The three figures of a cell meet in a ``groupBy``, which also matches null areas.
+    """
+    cells = _as_double(prop_cells)
+    next_year = cells.withColumn("year", F.col("year") + 1)
+    tested = cells.select("year").distinct().join(next_year.select("year").distinct(), "year")
+
+    def figure(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*CELL_KEY, F.lit(name).alias("figure"), "prop")
+
+    figures = figure(_nowcast_step(cells, growth), "nowcast").unionByName(figure(cells, "actual"))
+    figures = figures.unionByName(figure(next_year, "unchanged")).join(tested, "year", "left_semi")
+    names = ["nowcast", "actual", "unchanged"]
+    by_cell = figures.groupBy(*CELL_KEY).agg(
+        *[F.max(F.when(F.col("figure") == n, F.col("prop"))).alias(n) for n in names],
+        F.count_if(F.col("figure") != "unchanged").alias("found"),
+    )
+    return by_cell.where(F.col("found") > 0).select(
+        *CELL_KEY, *names, (F.col("nowcast") - F.col("actual")).alias("error"),
+        (F.col("unchanged") - F.col("actual")).alias("error_unchanged"),
+    )
+
+
 def nowcast_proprietors_to_latest(
     prop_cells: DataFrame,
     growth: DataFrame,

@@ -36,6 +36,10 @@ JOBS = {
         "survey_extract", "census_param_values", "slice_cells", "distinct_codes", "duplicate_quarter_keys",
         "missing_vintages", "quarantine_bad_quarters", "select_measures", "annual_extract",
     ],
+    "regional": [
+        "area_labour_rates", "monthly_payroll_jobs", "allocate_unplaced_jobs", "nowcast_backtest", "base_industry_jobs",
+        "baseline_job_projection",
+    ],
     "streaming": ["streaming_establishment_years", "streaming_payroll_cells", "streaming_quarantine_quarters"],
 }
 
@@ -65,6 +69,7 @@ ODD_CASES = [
     ("estimates", "job_creation_and_loss"),
     ("estimates", "employer_disclosure_audit"),
     ("forecast", "forecast_revisions"),
+    *[("regional", name) for name in JOBS["regional"]],
 ]
 
 
