@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobcells.functions.columns import parse_withheld_number
-from jobcells.operators.dimensions import dimension
 
 WITHHELD = "(D)"
 STATE_COUNTY = "000"
@@ -207,7 +206,7 @@ def add_farm_jobs(combined: DataFrame, farm: DataFrame, membership: DataFrame, f
     state = farm.where(F.col("county_code") == STATE_COUNTY)
     sub_state = (
         counties.join(
-            dimension(membership.where(F.col("area_type") != "state")),
+            membership.where(F.col("area_type") != "state"),
             counties["county_code"] == membership["county_fips"],
         )
         .groupBy("year", "area_type", "area_id")
@@ -219,7 +218,7 @@ def add_farm_jobs(combined: DataFrame, farm: DataFrame, membership: DataFrame, f
         .distinct()
         .withColumn("county_code", F.lit(STATE_COUNTY))
     )
-    whole_state = state.join(dimension(state_areas), "county_code").select(
+    whole_state = state.join(state_areas, "county_code").select(
         "year", "area_type", "area_id", F.col("farm_jobs").alias("ag_jobs")
     )
     ag = sub_state.unionByName(whole_state).withColumn("naics", F.lit(farm_code)).withColumn("lvl", F.lit(2))

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobcells.operators.dimensions import dimension
 from jobcells.operators.disclosure import county_parents
 
 CELL = ["year", "area_id", "ind_code"]
@@ -31,7 +30,7 @@ def margins(cells: DataFrame, membership: DataFrame) -> DataFrame:
     row = ["area_type", "jobs", "masked", *CELL]
     industries = cells.select(*row, F.lit("industries").alias("kind"), F.col("area_id").alias("margin_area"), F.lit("10").alias("margin_code"), (F.col("ind_code") == "10").alias("total"))
     parents = county_parents(membership, ("region", "metro", "state")).withColumnRenamed("county_area_id", "area_id")
-    counties = cells.where(F.col("area_type") == "county").join(dimension(parents), "area_id")
+    counties = cells.where(F.col("area_type") == "county").join(parents, "area_id")
     counties = counties.select(*row, F.lit("counties").alias("kind"), F.col("parent_id").alias("margin_area"), F.col("ind_code").alias("margin_code"), F.lit(False).alias("total"))
     wholes = cells.where(F.col("area_type") != "county")
     wholes = wholes.select(*row, F.lit("counties").alias("kind"), F.col("area_id").alias("margin_area"), F.col("ind_code").alias("margin_code"), F.lit(True).alias("total"))

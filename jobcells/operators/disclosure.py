@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobcells.functions.columns import monthly_jobs_share
-from jobcells.operators.dimensions import dimension
 
 SHARE = 0.8
 MIN_FIRMS = 3
@@ -199,7 +198,7 @@ def margin_disclosure_check(flags: DataFrame, membership: DataFrame) -> DataFram
     For each parent area with its own cell unmasked, count the member county
     cells of the same year and industry; report when exactly one is masked.
     """
-    bridge = dimension(county_parents(membership))
+    bridge = county_parents(membership)
     members = flags.join(bridge, flags["area_id"] == bridge["county_area_id"]).select(
         "year", "ind_code", "parent_id", "county_area_id", "final_flag"
     )
@@ -240,7 +239,7 @@ def iterative_suppression(
             F.when(F.col("primary_flag"), F.lit(0)).cast("int").alias("mask_round"),
         )
     )
-    bridge = dimension(county_parents(membership))
+    bridge = county_parents(membership)
     order = smallest_first("ind_code", "area_id")
     for rnd in itertools.count(1):
         # (a) groups of one area, level and year
@@ -300,7 +299,7 @@ def hidden_by_employer(current: DataFrame, areas: DataFrame, share: float = SHAR
     by_account = F.when(F.col("EIN").isNull(), "account").otherwise("ein")
     employer = F.struct(F.lit("employer").alias("kind"), F.coalesce("EIN", "UI_ACCT_NUM").alias("one"), by_account.alias("two"))
     cell = ["year", "area_type", "area_id", "sector_code"]
-    members = rows.join(dimension(areas), "county_fips").select(*cell, "jobs", F.inline(F.array(establishment, employer)))
+    members = rows.join(areas, "county_fips").select(*cell, "jobs", F.inline(F.array(establishment, employer)))
     members = members.groupBy(*cell, "kind", "one", "two").agg(F.sum("jobs").alias("jobs"))
 
     def of(kind: str, value: F.Column) -> F.Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobcells.operators.dimensions import dimension
 from jobcells.operators.payroll import PRIVATE, QUARTER_KEY, usable_quarter
 
 #: Sums of changes are rounded to this many places, so that what cancels out leaves exactly 0.
@@ -57,7 +56,7 @@ def job_flows(listing: DataFrame, areas: DataFrame) -> DataFrame:
     private = listing.where(F.col("own_code") == PRIVATE).select("year", "seasid", "county_fips", "sector_code", "avg_emp_annual")
     years = {r[0] for r in private.select("year").distinct().collect()}  # a few dozen
     compared = sorted(y for y in years if y - 1 in years)
-    placed = private.repartition("seasid").join(dimension(areas), "county_fips")
+    placed = private.repartition("seasid").join(areas, "county_fips")
     member = ["area_type", "area_id", "sector_code", "seasid"]
     jobs = placed.groupBy(*member, "year").agg(F.coalesce(F.sum("avg_emp_annual"), F.lit(0.0)).alias("jobs"))
     none = F.lit(0.0)

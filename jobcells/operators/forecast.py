@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobcells.operators.dimensions import dimension
 from jobcells.operators.frames import to_wide
 
 # Measures spread into one series each, in output order.
@@ -75,7 +74,7 @@ def forecast_jobs_matrix(
     null, null if there are none).
     """
     lab = labels.where(F.col("ind").isNotNull()).select("naics", "own_code", "ind")
-    cells = ownership_view(combined).join(dimension(lab), ["naics", "own_code"], "inner")
+    cells = ownership_view(combined).join(lab, ["naics", "own_code"], "inner")
     cells = cells.withColumn(
         "naics", F.when(F.col("own_code").isin("1", "2", "3"), F.lit(GOVERNMENT_CODE)).otherwise(F.col("naics"))
     )
@@ -195,7 +194,7 @@ def current_release(obs: DataFrame) -> DataFrame:
 def county_labour_series(grid: DataFrame, obs: DataFrame, since: int = 1990) -> DataFrame:
     """Yearly means of the county labour observations of each grid series, from ``since``."""
     laus = current_release(obs.where(F.col("source") == "laus"))
-    joined = laus.join(dimension(grid.select("county_fips", "var", F.col("fred_series").alias("series_id"))), "series_id")
+    joined = laus.join(grid.select("county_fips", "var", F.col("fred_series").alias("series_id")), "series_id")
     yearly = joined.withColumn("year", F.year("date")).where(F.col("year") >= since)
     return yearly.groupBy("county_fips", "var", "year").agg(F.avg("value").alias("value"))
 
@@ -243,7 +242,7 @@ def label_series(series: DataFrame, labels: DataFrame, since: int = 1990) -> Dat
         "series_id",
         F.coalesce(F.col("var"), F.when(F.col("ind").isNotNull(), F.concat(F.lit("jobs_"), F.col("ind"), F.lit("_us")))).alias("var"),
     ).where(F.col("var").isNotNull()).distinct()
-    return series.join(dimension(lab), "series_id", "inner").where(F.year("date") >= since)
+    return series.join(lab, "series_id", "inner").where(F.year("date") >= since)
 
 
 def indicator_matrix(labelled: DataFrame, dates: Iterable, id_cols: Sequence[str] = ("source", "series_id", "var")) -> DataFrame:

@@ -26,7 +26,6 @@ from jobcells.functions.columns import (
     half_even_count,
     monthly_jobs_share,
 )
-from jobcells.operators.dimensions import dimension
 
 QUARTER_KEY = ["UI_ACCT_NUM", "RUN", "YEAR", "Quarter"]
 
@@ -205,7 +204,7 @@ def attach_industry_hierarchy(
     """
     dim = tree.select(F.col("naics_year"), F.col("naics6_code").alias(code_col), *ANCESTOR_COLUMNS)
     return listing.withColumn("naics_year", edition_for_year("year", editions)).join(
-        dimension(dim), ["naics_year", code_col], "inner"
+        dim, ["naics_year", code_col], "inner"
     )
 
 
@@ -303,7 +302,7 @@ def area_rollup(
     only, where its records duplicate county records.
     """
     kept = cells.where(~((F.col("county_fips") == skip_county) & (F.col("year") == skip_year)))
-    joined = kept.join(dimension(membership.select("county_fips", "area_type", "area_id")), "county_fips", "inner")
+    joined = kept.join(membership.select("county_fips", "area_type", "area_id"), "county_fips", "inner")
     return joined.groupBy("year", "lvl", "area_type", "area_id", "naics").agg(
         half_even_count(F.sum("employment")).alias("employment"),
         F.sum("wages").alias("wages"),
@@ -331,9 +330,9 @@ def private_sector_cells(quarters: DataFrame, tree: DataFrame, membership: DataF
     )
     sectors = tree.select("naics_year", "naics6_code", F.col("sector_code").alias("naics"))
     classified = est.withColumn("naics_year", edition_for_year("year", editions)).join(
-        dimension(sectors), ["naics_year", "naics6_code"], "inner"
+        sectors, ["naics_year", "naics6_code"], "inner"
     )
-    in_areas = classified.join(dimension(membership.select("county_fips", "area_type", "area_id")), "county_fips")
+    in_areas = classified.join(membership.select("county_fips", "area_type", "area_id"), "county_fips")
     return in_areas.groupBy("year", "area_type", "area_id", "naics").agg(
         half_even_count(F.sum("jobs")).alias("employment"),
         F.sum("wages").alias("wages"),

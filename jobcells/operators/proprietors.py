@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobcells.functions.columns import edition_for_year
-from jobcells.operators.dimensions import dimension
 
 TOTAL_CODE_RAW = "00"
 ALL_INDUSTRIES = "10"
@@ -43,7 +42,7 @@ def classify_nonemployers(raw: DataFrame, tree: DataFrame, editions: Iterable[in
         F.col("nrcptot_f").alias("f_inc"),
     ).withColumn("naics_year", edition_for_year("year", editions))
     levels = industry_levels(tree).withColumnRenamed("lvl", "_lvl")
-    joined = coded.join(dimension(levels), ["naics_year", "naics"], "left")
+    joined = coded.join(levels, ["naics_year", "naics"], "left")
     return joined.select(
         "year",
         "county_fips",
@@ -63,7 +62,7 @@ def nonemployer_area_rollup(county_rows: DataFrame, membership: DataFrame, level
     broadcast.
     """
     kept = county_rows.where(F.col("lvl").isin(*list(levels)))
-    joined = kept.join(dimension(membership.select("county_fips", "area_type", "area_id")), "county_fips", "left")
+    joined = kept.join(membership.select("county_fips", "area_type", "area_id"), "county_fips", "left")
     return joined.groupBy(*CELL_KEY).agg(
         F.sum("prop").alias("prop"),
         F.sum("inc").alias("inc"),
@@ -251,7 +250,7 @@ def region_rollup(combined: DataFrame, membership: DataFrame, county_type: str =
     regions = membership.where(F.col("area_type") == region_type).select(
         "county_fips", F.col("area_id").alias("_region")
     )
-    joined = counties.join(dimension(regions), "county_fips", "inner")
+    joined = counties.join(regions, "county_fips", "inner")
     sums = ["ws", "incws", "firmws", "prop", "incp", "jobs", "inc", "firms"]
     return joined.groupBy("year", "lvl", F.col("_region").alias("area_id"), "naics").agg(
         *[F.sum(F.col(c).cast("double")).alias(c) for c in sums],

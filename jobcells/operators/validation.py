@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobcells.functions.columns import edition_for_year
-from jobcells.operators.dimensions import dimension
 
 # Reasons, in the order they are tested; a row gets the first that applies.
 REASONS = ["bad_quarter", "no_county", "statewide", "unknown_industry"]
@@ -25,7 +24,7 @@ def with_reason(quarters: DataFrame, tree: DataFrame, editions: Iterable[int]) -
     known = tree.select("naics_year", F.col("naics6_code").alias("_code"), F.lit(True).alias("_known")).distinct()
     df = quarters.withColumn("_ed", edition_for_year("YEAR", editions))
     joined = df.join(
-        dimension(known), (df["_ed"] == known["naics_year"]) & (df["naics"] == known["_code"]), "left"
+        known, (df["_ed"] == known["naics_year"]) & (df["naics"] == known["_code"]), "left"
     )
     reason = (
         F.when(~F.col("Quarter").isin(1, 2, 3, 4) | F.col("Quarter").isNull(), F.lit("bad_quarter"))

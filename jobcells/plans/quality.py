@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcells.operators import frames, payroll, quality, validation
-from jobcells.operators.dimensions import dimension
 from jobcells.plans.run import EstimatesRun
 from jobcells.session import new_work_dir
 from jobcells.sources.stages import write_table
@@ -106,7 +105,7 @@ def approx_distinct_establishments(spark: SparkSession, tables_dir: str, lg_conf
     county_sketches = q.groupBy(F.col("YEAR").alias("year"), F.col("CNTY").alias("county_fips")).agg(
         F.hll_sketch_agg(F.concat_ws("", "UI_ACCT_NUM", "RUN"), lg_config_k).alias("_sketch")
     )
-    areas = dimension(t.area_counties.select("county_fips", "area_type", "area_id"))
+    areas = t.area_counties.select("county_fips", "area_type", "area_id")
     return county_sketches.join(areas, "county_fips").groupBy("year", "area_type", "area_id").agg(
         F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("establishments")
     )
