@@ -22,11 +22,10 @@ table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +57,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(32))
 
 
+#: Whether a byte belongs to a word: all but ASCII white space do.
+IN_WORD = np.array([not bytes([b]).isspace() for b in range(256)], dtype=np.int8)
+WORDS_AT_ONCE = 1 << 14
+BYTE_NAMES = _mix(np.arange(1, 257, dtype=U))
+
+
 class Symbols:
     """A sequence of symbols: names, sizes, first and last word that decide them; ``wall`` between documents."""
 
@@ -102,20 +107,36 @@ class Symbols:
         return best
 
 
+def _digests(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A digest of the values from each start to each end: their weighted sum, taken from running totals."""
+    step, back = U(0x5851F42D4C957F2D), U(pow(0x5851F42D4C957F2D, -1, 1 << 64))
+    powers, inverse = (np.cumprod(np.append(U(1), np.full(len(values), x, dtype=U))) for x in (step, back))
+    totals = np.append(U(0), np.cumsum(values * powers[:-1]))
+    return _mix((totals[end] - totals[start]) * inverse[start])
+
+
 class Block:
     """The documents of one block as one sequence of word digests, with a wall after each document.
 
-    Without ``rounds`` it has no anchors.
+    Words are found and digested in the bytes of all texts at once.  Without
+    ``rounds`` the block has no anchors.
     """
 
     def __init__(self, docs: pa.Table, words: int, rounds: int):
         self.ids = docs["doc_id"].combine_chunks()
-        self.words = [(x.as_py() or "").encode().split() for x in docs["text"]]
+        texts = pc.binary_join_element_wise(docs["text"].fill_null(""), "\n", "").combine_chunks().cast(pa.large_binary())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[: len(texts) + 1]
+        self.bytes = np.frombuffer(data, dtype=np.uint8)[: offsets[-1]]
+        edges = np.flatnonzero(np.diff(IN_WORD[self.bytes], prepend=np.int8(0)))  # every text ends outside a word
+        self.word_start, self.word_end = edges[::2], edges[1::2]
         self.window = words
-        lengths = np.array([len(w) + 1 for w in self.words], dtype=np.int64)
+        self.counts = np.diff(np.searchsorted(self.word_start, offsets))
+        lengths = self.counts + 1
         self.ends = lengths.cumsum()
-        digest = xxhash.xxh3_64_intdigest
-        name = np.fromiter(chain.from_iterable((*map(digest, w), 0) for w in self.words), dtype=U, count=lengths.sum())
+        self.places_of_words = np.arange(len(self.word_start)) + np.repeat(np.arange(len(texts)), self.counts)
+        name = np.zeros(lengths.sum(), dtype=U)
+        name[self.places_of_words] = self._words()
         wall = np.zeros(len(name), dtype=bool)
         wall[self.ends - 1] = True
         self.name, n = name.copy(), len(name)
@@ -127,8 +148,8 @@ class Block:
         self.places = np.flatnonzero(room >= words)
         if not rounds:
             return
-        size = np.fromiter(chain.from_iterable((*map(len, w), 0) for w in self.words), dtype=np.int64, count=n)
-        size = WORD_SIZE + np.minimum(size, WORD_SIZE // 2)
+        size = np.full(n, WORD_SIZE)
+        size[self.places_of_words] += np.minimum(self.word_end - self.word_start, WORD_SIZE // 2)
         symbols, anchor = Symbols(name, size, at, at, wall), np.zeros(n, dtype=U)
         for number in range(1, rounds + 1):
             symbols = symbols.compressed(number)
@@ -137,12 +158,35 @@ class Block:
         bare = self.anchor == 0
         self.anchor[bare] = self.digest(1)[bare] >> U(8)
 
+    def _words(self) -> np.ndarray:
+        """A digest of the bytes of each word, some words at a time to save memory."""
+        found = np.empty(len(self.word_start), dtype=U)
+        for at in range(0, len(found), WORDS_AT_ONCE):
+            start, end = (x[at : at + WORDS_AT_ONCE] for x in (self.word_start, self.word_end))
+            found[at : at + WORDS_AT_ONCE] = _digests(BYTE_NAMES[self.bytes[start[0] : end[-1]]], start - start[0], end - start[0])
+        return found
+
     def digest(self, seed: int) -> np.ndarray:
-        """A digest of all words of the window at each place: their weighted sum, taken from running totals."""
-        step, back = U(0x5851F42D4C957F2D), U(pow(0x5851F42D4C957F2D, -1, 1 << 64))
-        powers, inverse = (np.cumprod(np.append(U(1), np.full(len(self.name), x, dtype=U))) for x in (step, back))
-        totals = np.append(U(0), np.cumsum(_mix(self.name + U(seed)) * powers[:-1]))
-        return _mix((totals[self.places + self.window] - totals[self.places]) * inverse[self.places])
+        """A digest of all words of the window at each place."""
+        return _digests(_mix(self.name + U(seed)), self.places, self.places + self.window)
+
+    def texts_of(self, stays: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """For each document the number of words that stay, and these words joined by single spaces."""
+        stays = stays[self.places_of_words]
+        start, end = self.word_start[stays], self.word_end[stays]
+        first = np.append(0, np.cumsum(self.counts))
+        kept = np.diff(np.append(0, np.cumsum(stays))[first])
+        until = end + 1  # a word and the space after it
+        until[np.cumsum(kept)[kept > 0] - 1] -= 1
+        text = self.bytes.copy()
+        text[self.word_end] = ord(" ")
+        change = np.zeros(len(text) + 1, dtype=np.int8)
+        change[start] += 1
+        change[until] -= 1
+        size = np.append(0, np.cumsum(until - start))
+        offsets = size[np.append(0, np.cumsum(kept))].astype(np.int32)
+        data = text[np.cumsum(change[:-1], dtype=np.int8).view(bool)]
+        return kept, pa.StringArray.from_buffers(len(kept), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 def _least_owner(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -232,14 +276,8 @@ def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, rounds: int = RO
         edges[repeated] += 1
         edges[repeated + words] -= 1
         stays = np.cumsum(edges)[:-1] == 0
-        texts, removed, start = [], [], 0
-        for own, end in zip(here.words, here.ends, strict=True):
-            left = stays[start : end - 1]
-            texts.append(b" ".join(compress(own, left.tolist())).decode())
-            removed.append(len(own) - int(left.sum()))
-            start = end
-        counts = [pa.array([len(w) for w in here.words], pa.int64()), pa.array(removed, pa.int64())]
-        return pa.table([here.ids, *counts, pa.array(texts, pa.string())], out.names)
+        left, texts = here.texts_of(stays)
+        return pa.table([here.ids, pa.array(here.counts), pa.array(here.counts - left), texts], out.names)
 
     numbers = [T.StructField(name, T.LongType()) for name in ("n_words", "n_removed")]
     out = T.StructType([docs.schema["doc_id"], *numbers, T.StructField("kept", T.StringType())])
