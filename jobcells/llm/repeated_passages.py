@@ -46,8 +46,9 @@ TOLD = ["block", "one", "owner"]
 U = np.uint64
 #: Where the key's first bits begin beside the block's number.
 KEY_BITS = 40
-#: Anchors are compared by this many bits; a chance match only sends a few windows more.
-ANCHOR_BITS = U((1 << 48) - 1)
+#: Anchors are compared by so many bits more than the number of all characters has, which keeps chance matches
+#: equally rare at every size.  Such a match only sends a few windows more.
+SPARE_BITS = 8
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -235,6 +236,7 @@ def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, rounds: int = RO
     stands in a document with a smaller id; ``kept`` is the rest, joined by spaces.
     """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    compared = U((1 << min(chars.bit_length() + SPARE_BITS, 56)) - 1)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // BLOCK_CHARS + 1))
     blocks = docs.select("doc_id", "text", block.alias("block")).groupBy("block")
     sent, told = (", ".join(f"{name} long" for name in names) for names in (SENT, TOLD))
@@ -248,14 +250,14 @@ def without_repeats(docs: DataFrame, words: int = WINDOW_WORDS, rounds: int = RO
         return pa.table([pa.array(x) for x in (place.view(np.int64), one.view(np.int64), owner)], SENT)
 
     def anchors(docs: pa.Table) -> pa.Table:
-        names = np.unique(Block(docs, words, rounds).anchor & ANCHOR_BITS)
+        names = np.unique(Block(docs, words, rounds).anchor & compared)
         return rows(docs, names, np.zeros_like(names), np.zeros(len(names), dtype=np.int64))
 
     def windows(docs: pa.Table, shared: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return rows_of_none
         here = Block(docs, words, rounds)
-        shared = np.isin(here.anchor & ANCHOR_BITS, shared["one"].to_numpy().view(U))
+        shared = np.isin(here.anchor & compared, shared["one"].to_numpy().view(U))
         one, owner = here.digest(1)[shared], here.owner[here.places[shared]]
         names, least, inverse = _least_owner(one, owner)
         two = np.zeros(len(names), dtype=U)
