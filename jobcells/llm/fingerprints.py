@@ -99,7 +99,9 @@ def _blocks(radius: int) -> list[tuple[str, int, int]]:
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     """Pairs ``(query, print)`` of distinct fingerprints at most ``radius`` bits apart.
 
-    Both tables have a struct column ``fingerprint`` (``high``, ``low``).
+    Both tables have a struct column ``fingerprint`` (``high``, ``low``).  Each
+    query has over a hundred block keys, which the planner does not foresee: it
+    would broadcast them all, so the join is told to merge.
     """
 
     def key(number: int, half: str, start: int, width: int, changed: int | None = None) -> Column:
@@ -115,7 +117,7 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = MAX_BITS)
     near = keys + [key(*place, changed) for place in places for changed in range(place[-1])]
     one = queries.select("fingerprint").distinct().select(F.col("fingerprint").alias("query"), F.explode(F.array(*near)).alias("block"))
     two = prints.select("fingerprint").distinct().select(F.col("fingerprint").alias("print"), F.explode(F.array(*keys)).alias("block"))
-    return one.join(two, "block").where(distance("query", "print") <= radius).select("query", "print").distinct()
+    return one.hint("merge").join(two, "block").where(distance("query", "print") <= radius).select("query", "print").distinct()
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

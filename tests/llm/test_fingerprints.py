@@ -25,6 +25,14 @@ def test_the_search_finds_every_pair_within_the_radius(spark):
         assert found == near
 
 
+def test_the_search_never_broadcasts_the_block_keys(spark):
+    frame = spark.range(2000).selectExpr("named_struct('high', xxhash64(id), 'low', xxhash64(id, 1)) as fingerprint")
+    pairs = fingerprints.within_radius(frame.limit(50), frame)
+    assert len(pairs.collect()) == 50
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_one_changed_word_stays_within_the_radius(spark):
     draw = random.Random(6)
     words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(900)]
