@@ -8,12 +8,15 @@ such word has the symbol's probability divided by the number of different rare
 words in the trusted text, so a text of made-up or repeated words is an unlikely
 one.
 
-Trigram counts are sharded once by their middle word.  A trigram, its context
-and its last two words then lie in one shard, so the joins of the count tables
-that give the probabilities run inside the shards.  The finished tables hold the
-n-grams of at most ``MAX_TRUSTED`` documents and about ``MAX_WORDS`` words,
-however large the corpus, so every task scores its documents from a copy of them
-and no text is shuffled.
+All trusted documents train it, however many there are.  Should more words
+repeat than a symbol has numbers for, two million, the rarest count by their
+shape like other rare ones.
+
+Trigram counts are sharded by their middle word.  A trigram, its context and its
+last two words then lie in one shard, which works out their probabilities alone.
+The model grows with the corpus, so no task holds it whole: documents send the
+trigrams of their texts to the shards and get back what each shard adds to their
+loss.
 
 A document is kept when its perplexity is at most ``QUANTILE`` of those of its
 language's trusted documents, held out of the training, times ``MARGIN``.  The
@@ -27,12 +30,12 @@ repeated results.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,16 +44,17 @@ from jobcells.llm.common import read_documents, staged
 
 #: Rarer words of the trusted text stand for the unknown ones.
 MIN_COUNT = 2
-#: Labelled documents that the model is fitted on, at most.
-MAX_TRUSTED = 20_000
-#: Words of theirs, about; documents beyond are left out.  Half as many words can be known, which fits ``BITS``.
-MAX_WORDS = 4_000_000
+#: The trigrams are counted in at least so many shards, with one for about so many trusted words.
+LEAST_SHARDS = 16
+SHARD_WORDS = 4_000_000
+MILLION = 1_000_000
 ACCURACY = 10_000
 QUANTILE = 0.99
 MARGIN = 1.25
 EDGE, REPEAT, FIRST_SHAPE, FIRST_WORD = 0, 1, 2, 38
 #: Bits of a symbol; three make one key.
 BITS = 21
+WORD = (1 << BITS) - 1
 PAIR = (1 << 2 * BITS) - 1
 CACHED_WORDS = 300_000
 #: Words looked up at once, from as many texts as have them.
@@ -84,34 +88,6 @@ class Symbols(dict):
         return codes
 
 
-class Table:
-    """Logarithms of a number for each n-gram, to a thousandth, found by its key.
-
-    A table travels as the gaps between its sorted keys, which compress well.
-    """
-
-    def __init__(self, keys: list[np.ndarray], logs: list[np.ndarray]):
-        # a key beyond all others ends the table, so that every search stops inside
-        every = np.concatenate([*keys, [np.iinfo(np.int64).max]])
-        thousandths = np.round(np.maximum(np.concatenate([*logs, [0]]), -32) * 1000).astype(np.int16)
-        order = np.argsort(every)
-        self._keys, self._logs = every[order], thousandths[order]
-
-    def __getstate__(self) -> tuple[bytes, bytes]:
-        gaps = np.diff(self._keys, prepend=0).view(np.uint8).reshape(-1, 8)
-        return zlib.compress(gaps.T.tobytes(), 1), zlib.compress(self._logs.tobytes(), 1)
-
-    def __setstate__(self, state: tuple[bytes, bytes]) -> None:
-        gaps, logs = (np.frombuffer(zlib.decompress(x), kind) for x, kind in zip(state, (np.uint8, np.int16), strict=True))
-        self._keys, self._logs = np.cumsum(np.ascontiguousarray(gaps.reshape(8, -1).T).view(np.int64).ravel()), logs
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The logarithms, NaN for n-grams that the table lacks."""
-        order, at = np.argsort(keys), np.empty(len(keys), dtype=np.int64)
-        at[order] = np.searchsorted(self._keys, keys[order])  # neighbours share most of their search
-        return np.where(self._keys[at] == keys, self._logs[at] / 1000, np.nan)
-
-
 def _discounts(times: dict[int, int]) -> np.ndarray:
     """What counts of 0, 1, 2 and more lose; ``times`` tells how many n-grams occur once to four times."""
     n1, n2, n3, n4 = (times.get(i, 0) for i in (1, 2, 3, 4))
@@ -127,6 +103,12 @@ def _shares(n: np.ndarray, context: np.ndarray, off: np.ndarray) -> tuple[np.nda
     return (n - cut) / totals[context], np.bincount(context, cut) / totals
 
 
+def _found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys in a sorted table that ends with a key beyond all others, and whether they are there."""
+    at = np.searchsorted(table, keys)
+    return at, table[at] == keys
+
+
 class Shard:
     """The counted trigrams ``a b c`` of some middle words, their pairs ``b c`` and their contexts ``a b``."""
 
@@ -137,86 +119,142 @@ class Shard:
 
     def summary(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Numbers of pairs by last word, and how many pairs and trigrams have each small count."""
-        last, n = np.unique(self.pairs & ((1 << BITS) - 1), return_counts=True)
+        last, n = np.unique(self.pairs & WORD, return_counts=True)
         yield 1, last, n
         for order, counts in ((2, self.pair_n), (3, self.n)):
             yield order, np.arange(1, 5), np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
-    def tables(self, one: np.ndarray, off: dict[int, np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Keys and numbers: trigrams and pairs with their probabilities, ``a b`` and ``b`` with what they leave over."""
+    def prepare(self, one: np.ndarray, off: dict[int, np.ndarray]) -> None:
+        """Work out the probabilities of trigrams and pairs, and what ``a b`` and ``b`` leave over."""
         middles, middle = np.unique(self.pairs >> BITS, return_inverse=True)
         p, rest_one = _shares(self.pair_n, middle, off[2])
-        two = p + rest_one[middle] * one[self.pairs & ((1 << BITS) - 1)]
+        two = p + rest_one[middle] * one[self.pairs & WORD]
         p, rest_two = _shares(self.n, self.context, off[3])
         three = p + rest_two[self.context] * two[self.pair]
-        return [(self.keys, three), (self.pairs, two), (self.contexts, rest_two), (middles, rest_one)]
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    for batch in batches:
-        for keys, n in zip(batch["keys"], batch["n"], strict=True):
-            yield Shard(np.frombuffer(keys.as_py(), np.int64), np.frombuffer(n.as_py(), np.int64))
+        tables = ((self.keys, three), (self.pairs, two), (self.contexts, rest_two), (middles, rest_one))
+        self._tables = []
+        for places, (keys, numbers) in zip((3, 3, 3, 6), tables, strict=True):
+            logs = np.round(np.maximum(np.log(numbers), -32), places)
+            self._tables.append((np.append(keys, np.iinfo(np.int64).max), np.append(logs, 0.0)))
+        self._one = np.log(one)
+
+    def logs(self, keys: np.ndarray) -> np.ndarray:
+        """The log probability of the last word of every trigram."""
+        (threes, three), (twos, two), (contexts, rest_two), (middles, rest_one) = self._tables
+        at, known = _found(threes, keys)
+        p, new = three[at], np.flatnonzero(~known)
+        keys = keys[new]
+        at, known = _found(twos, keys & PAIR)
+        middle, seen = _found(middles, keys >> BITS & WORD)
+        lower = np.where(known, two[at], np.where(seen, rest_one[middle], 0.0) + self._one[keys & WORD])
+        at, known = _found(contexts, keys >> BITS)
+        p[new] = lower + np.where(known, rest_two[at], 0.0)
+        return p
+
+
+def _longs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed ones, and where those of each row start."""
+    rows = column.to_pylist()
+    sizes = np.array([len(x) // 8 for x in rows], dtype=np.int64)
+    return np.frombuffer(b"".join(rows), np.int64), sizes.cumsum() - sizes
 
 
 class Model:
-    """Log probabilities of symbols after the two before them."""
+    """Losses of texts by counted trigrams, which stay in their shards."""
 
-    def __init__(self, known: list[str], rare: int, shards: DataFrame):
-        """``shards`` holds the counted trigrams, ``(keys, n)``; ``rare`` is the number of different unknown words."""
-        self.known, symbols = known, FIRST_WORD + len(known)
+    def __init__(self, known: Broadcast, rare: int, shards: DataFrame, count: int):
+        """``shards`` holds the counted trigrams, ``(shard, keys, n)``; ``rare`` is the number of different unknown words."""
+        self._known, self._shards, self._count = known, shards, count
+        symbols = FIRST_WORD + len(known.value)
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _shards(batches):
-                for order, item, n in shard.summary():
-                    columns = [np.full(len(item), order), item, n]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["order", "item", "n"])
+            for batch in batches:
+                for keys, n in zip(batch["keys"], batch["n"], strict=True):
+                    for order, item, found in Shard(np.frombuffer(keys.as_py(), np.int64), np.frombuffer(n.as_py(), np.int64)).summary():
+                        columns = [np.full(len(item), order), item, found]
+                        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["order", "item", "n"])
 
         sums = shards.mapInArrow(summed, "order long, item long, n long").groupBy("order", "item").agg(F.sum("n").alias("n"))
         order, item, n = (x.to_numpy() for x in sums.toArrow().columns)  # a row for each symbol at most, and eight
         times = {k: dict(zip(item[order == k].tolist(), n[order == k].tolist(), strict=True)) for k in (2, 3)}
         single = np.zeros(symbols, dtype=np.int64)
         single[item[order == 1]] = n[order == 1]
-        off = {k: _discounts(times[k]) for k in (2, 3)}
+        self._off = {k: _discounts(times[k]) for k in (2, 3)}
         one = np.full(symbols, 1 / symbols)
         if single.any():
             p, rest = _shares(single, np.zeros_like(single), _discounts({i: int((single == i).sum()) for i in range(1, 5)}))
             one = p + rest[0] / symbols
-        shared = shards.sparkSession.sparkContext.broadcast(one)  # a number for each symbol
-
-        def mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _shards(batches):
-                for table, (keys, numbers) in enumerate(shard.tables(shared.value, off)):
-                    columns = [pa.array([table]), pa.array([keys.tobytes()]), pa.array([np.log(numbers).astype(np.float32).tobytes()])]
-                    yield pa.RecordBatch.from_arrays(columns, ["table", "keys", "logs"])
-
-        found = [([], []) for _ in range(4)]
-        for row in shards.mapInArrow(mixed, "table long, keys binary, logs binary").toLocalIterator():  # bounded by MAX_WORDS
-            for parts, column, kind in zip(found[row["table"]], ("keys", "logs"), (np.int64, np.float32), strict=True):
-                parts.append(np.frombuffer(row[column], kind))
-        self._three, self._two, self._rest_two = (Table(*found[k]) for k in range(3))
-        self._one, self._rest_one = np.log(one), np.zeros(symbols)
-        for keys, logs in zip(*found[3], strict=True):
-            self._rest_one[keys] = logs
+        self._one = shards.sparkSession.sparkContext.broadcast(one)  # a number for each symbol
         self._unknown = np.log(max(rare, 1))
 
-    def logs(self, codes: np.ndarray) -> np.ndarray:
-        """The log probability of every symbol from the third on."""
-        pairs, c = codes[:-1] << BITS | codes[1:], codes[2:]
-        out = self._three.find(pairs[:-1] << BITS | c)
-        new = np.flatnonzero(np.isnan(out))
-        two = self._two.find(pairs[1:][new])
-        two = np.where(np.isnan(two), self._rest_one[codes[1:-1][new]] + self._one[c[new]], two)
-        out[new] = two + np.nan_to_num(self._rest_two.find(pairs[:-1][new]))
-        return out - self._unknown * ((c >= REPEAT) & (c < FIRST_WORD))
+    def perplexities(self, texts: DataFrame) -> DataFrame:
+        """``digest, n_words, perplexity`` for every different text of ``texts (digest, text)``.
+
+        The trigrams of a text go to the shards of their middle words, which
+        add up their losses.  A shard's counts come before what is asked of
+        it, so a task holds one shard and one batch at a time.  Copies of a
+        text add their losses and their words alike, so the mean stays.
+        Losses are whole millionths, whose sum is the same in any order.
+        """
+        known, count, one, off, unknown = self._known, self._count, self._one, self._off, self._unknown
+
+        def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            symbols = Symbols(known.value)
+            for batch in batches:
+                digests, held, first, waiting = batch["digest"].to_numpy(), [], 0, 0
+                for row, text in enumerate(batch["text"], 1):
+                    held.append(symbols.of(text.as_py()))
+                    waiting += len(held[-1])
+                    if row == batch.num_rows or waiting >= SCORED_WORDS:
+                        keys = np.concatenate([_trigrams(x) for x in held])
+                        sizes = np.array([len(x) - 2 for x in held])
+                        place = np.repeat(np.arange(len(held)) * count, sizes) + (keys >> BITS & WORD) % count
+                        order = np.argsort(place, kind="stable")
+                        places, starts = np.unique(place[order], return_index=True)
+                        ends = pa.py_buffer(np.append(starts, len(keys)).astype(np.int32) * np.int32(8))
+                        packed = pa.Array.from_buffers(pa.binary(), len(places), [None, ends, pa.py_buffer(keys[order])])
+                        columns = [places % count, digests[first:row][places // count], sizes[places // count] - 1]
+                        yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in columns), packed], ["shard", "digest", "n_words", "keys"])
+                        held, first, waiting = [], row, 0
+
+        def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, shard = None, None
+            for batch in batches:
+                numbers = batch["shard"].to_numpy()
+                cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
+                for start, end in zip(cuts, cuts[1:]):
+                    rows = batch.slice(start, end - start)
+                    if numbers[start] != held:
+                        held, counted = numbers[start], rows["n"][0].as_py()
+                        keys = rows["keys"][0].as_py() if counted is not None else b""
+                        shard = Shard(np.frombuffer(keys, np.int64), np.frombuffer(counted or b"", np.int64))
+                        shard.prepare(one.value, off)
+                        rows = rows.slice(int(counted is not None))
+                    if rows.num_rows:
+                        keys, starts = _longs(rows["keys"])
+                        last = keys & WORD
+                        loss = unknown * ((last >= REPEAT) & (last < FIRST_WORD)) - shard.logs(keys)
+                        loss = np.add.reduceat(np.round(loss * MILLION).astype(np.int64), starts)
+                        size = np.diff(np.append(starts, len(keys)))
+                        yield pa.RecordBatch.from_arrays([rows["digest"], rows["n_words"], pa.array(loss), pa.array(size)], ["digest", "n_words", "loss", "size"])
+
+        questions = texts.mapInArrow(asked, "shard long, digest long, n_words long, keys binary")
+        both = questions.unionByName(self._shards, allowMissingColumns=True).repartition(count, "shard")
+        both = both.sortWithinPartitions("shard", F.col("n").isNull())
+        answers = both.mapInArrow(answered, "digest long, n_words long, loss long, size long")
+        return answers.groupBy("digest").agg(
+            F.max("n_words").alias("n_words"), F.exp(F.sum("loss") / F.sum("size") / MILLION).alias("perplexity")
+        )
+
+
+def _trigrams(codes: np.ndarray) -> np.ndarray:
+    return codes[:-2] << 2 * BITS | codes[1:-1] << BITS | codes[2:]
 
 
 def fit(docs: DataFrame, trusted: DataFrame) -> Model:
-    """The model of the documents whose ids are in ``trusted``."""
+    """The model of all documents whose ids are in ``trusted``."""
     spark = docs.sparkSession
-    texts = docs.join(F.broadcast(trusted), "doc_id", "left_semi").select("text", F.size(F.split("text", r"\s+")).alias("size"))
-    texts = staged(texts, "trusted-texts")
-    size = texts.agg(F.sum("size")).first()[0] or 0
-    texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1000)) < 1000 * MAX_WORDS // max(size, 1)).select("text")
+    texts = staged(docs.join(trusted, "doc_id", "left_semi").select("text"), "trusted-texts")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,73 +262,49 @@ def fit(docs: DataFrame, trusted: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["w", "n"])
 
     words = staged(texts.mapInArrow(split, "w string, n long").groupBy("w").agg(F.sum("n").alias("n")), "trusted-words")
-    known = words.where(F.col("n") >= MIN_COUNT).select("w").toArrow()["w"].to_pylist()
+    common = words.where(F.col("n") >= MIN_COUNT).orderBy(F.desc("n"), "w").limit(WORD - FIRST_WORD)
+    known = common.select("w").toArrow()["w"].to_pylist()
+    different, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     shared = spark.sparkContext.broadcast(known)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = max(LEAST_SHARDS, total // SHARD_WORDS)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols = Symbols(shared.value)
         for batch in batches:
-            texts = [symbols.of(text.as_py()) for text in batch["text"]]
-            keys, n = np.unique(np.concatenate([np.empty(0, np.int64), *(x[:-2] << 2 * BITS | x[1:-1] << BITS | x[2:] for x in texts)]), return_counts=True)
-            shard = (keys >> BITS & ((1 << BITS) - 1)) % parts
+            texts = [_trigrams(symbols.of(text.as_py())) for text in batch["text"]]
+            keys, n = np.unique(np.concatenate([np.empty(0, np.int64), *texts]), return_counts=True)
+            shard = (keys >> BITS & WORD) % count
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (shard, keys, n)], ["shard", "key", "n"])
 
     def gathered(rows: pa.Table) -> pa.Table:
         keys, at = np.unique(rows["key"].to_numpy(), return_inverse=True)
         n = np.bincount(at, rows["n"].to_numpy()).astype(np.int64)
-        return pa.table({"keys": [keys.tobytes()], "n": [n.tobytes()]}, pa.schema([("keys", pa.binary()), ("n", pa.binary())]))
+        columns = {"shard": [rows["shard"][0].as_py()], "keys": [keys.tobytes()], "n": [n.tobytes()]}
+        return pa.table(columns, pa.schema([("shard", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())]))
 
-    shards = texts.mapInArrow(listed, "shard long, key long, n long").groupBy("shard").applyInArrow(gathered, "keys binary, n binary")
-    return Model(known, words.where(F.col("n") < MIN_COUNT).count(), staged(shards, "trigrams"))
+    shards = texts.mapInArrow(listed, "shard long, key long, n long").groupBy("shard").applyInArrow(gathered, "shard long, keys binary, n binary")
+    return Model(shared, different - len(known), staged(shards, "trigrams"), count)
 
 
-class Judge:
-    """A fitted model and the thresholds of the corpus that it was made for."""
+def _digest() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN):
-        good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-        half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-        sample = good.where(half == 0).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(MAX_TRUSTED)
-        self._model = docs.sparkSession.sparkContext.broadcast(fit(docs, sample))
-        self.scores = staged(self.scored(docs.select("doc_id", "lang", "text")).drop("text"), "perplexities")
-        held_out = self.scores.join(good.where(half == 1), "doc_id", "left_semi")
-        limit = F.percentile_approx("perplexity", quantile, ACCURACY) * margin
-        rows = held_out.rollup("lang").agg(F.grouping("lang").alias("every"), limit.alias("limit")).collect()  # one for each language, one for all
-        self._every = next((r["limit"] for r in rows if r["every"]), None)
-        self._limits = [(r["lang"], r["limit"]) for r in rows if not r["every"]]
 
-    def scored(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``n_words`` and ``perplexity``, which must be new names."""
-        model, fields = self._model, [*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("perplexity", T.DoubleType())]
-
-        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            symbols, logs = Symbols(model.value.known), model.value.logs
-            for batch in batches:
-                sizes, losses, held, waiting = [], [], [], 0
-                for row, text in enumerate(batch["text"], 1):
-                    held.append(symbols.of(text.as_py()))
-                    waiting += len(held[-1])
-                    if row == batch.num_rows or waiting >= SCORED_WORDS:
-                        lengths = np.array([len(x) for x in held])
-                        starts = lengths.cumsum() - lengths
-                        found = np.append([0.0, 0.0], logs(np.concatenate(held)))
-                        found[starts] = found[starts + 1] = 0  # the edges before each text
-                        sizes.append(lengths - 3)
-                        losses.append(-np.add.reduceat(found, starts) / (lengths - 2))
-                        held, waiting = [], 0
-                words, loss = (np.concatenate([np.empty(0), *x]) for x in (sizes, losses))
-                columns = [*batch.columns, pa.array(words.astype(np.int64)), pa.array(np.exp(loss))]
-                yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
-
-        return docs.mapInArrow(scored, T.StructType(fields))
-
-    def threshold(self, lang: Column) -> Column:
-        """The highest perplexity that documents of a language may have; null if any will do."""
-        value = F.lit(self._every).cast("double")
-        for name, limit in self._limits:
-            value = F.when(lang.eqNullSafe(F.lit(name)), F.lit(limit)).otherwise(value)
-        return value
+def judged(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
+    """``doc_id, lang, digest, n_words, perplexity, threshold, keep`` for every row of ``docs``; equal texts share the digest."""
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    found = fit(docs, good.where(half == 0)).perplexities(docs.select(_digest().alias("digest"), "text"))
+    scores = staged(docs.select("doc_id", "lang", _digest().alias("digest")).join(found, "digest"), "perplexities")
+    held_out = scores.join(good.where(half == 1), "doc_id", "left_semi")
+    limit = F.percentile_approx("perplexity", quantile, ACCURACY) * margin
+    rows = held_out.rollup("lang").agg(F.grouping("lang").alias("every"), limit.alias("limit")).collect()  # one for each language, one for all
+    threshold = F.lit(next((r["limit"] for r in rows if r["every"]), None)).cast("double")
+    for r in rows:
+        if not r["every"]:
+            threshold = F.when(F.col("lang").eqNullSafe(F.lit(r["lang"])), F.lit(r["limit"])).otherwise(threshold)
+    keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
+    return scores.select("doc_id", "lang", "digest", "n_words", "perplexity", threshold.alias("threshold")).withColumn("keep", keep)
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
@@ -299,9 +313,7 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, mar
     ``labels`` has ``doc_id`` and ``quality``; 1 marks trusted documents.  Half
     of them train the model, the rest set the thresholds.
     """
-    judge = Judge(docs, labels, quantile, margin)
-    found = judge.scores.withColumn("threshold", judge.threshold(F.col("lang")))
-    return found.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
+    return judged(docs, labels, quantile, margin).drop("digest")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,10 +322,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps, each judged by its own text, whatever its id.
-
-    Texts are scored once for the thresholds and again to filter them, so no copy of them is stored.
-    """
-    judge, row = Judge(docs, labels), F.struct(*docs.columns).alias("row")
-    found = judge.scored(docs.select(row, F.col("lang").alias("lang"), F.col("text").alias("text")))
-    return found.where(F.coalesce(F.col("perplexity") <= judge.threshold(F.col("lang")), F.lit(True))).select("row.*")
+    """The rows of ``docs`` that the classifier keeps, each judged by its own text, whatever its id."""
+    bad = judged(docs, labels).where(~F.col("keep")).select(F.col("digest").alias("_digest"), F.col("lang").alias("_lang")).distinct()
+    return docs.join(bad, (_digest() == F.col("_digest")) & F.col("lang").eqNullSafe(F.col("_lang")), "left_anti")
