@@ -7,7 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobcells.operators.payroll import PRIVATE, QUARTER_KEY, attach_industry_hierarchy, current_quarter_versions, usable_county, usable_quarter
+from jobcells.operators.payroll import (
+    PRIVATE,
+    QUARTER_KEY,
+    attach_industry_hierarchy,
+    current_quarter_versions,
+    spread,
+    usable_county,
+    usable_quarter,
+)
 
 ESTABLISHMENT = ["UI_ACCT_NUM", "RUN"]
 #: Longest run of months without a value that is filled.
@@ -23,11 +31,13 @@ def establishment_months(quarters: DataFrame, longest_gap: int = LONGEST_GAP) ->
     ownership and industry from the last record before it.
 
     Copies and corrections collapse before the rows of an establishment meet,
-    so each window holds at most the months of one establishment.
+    so each window holds at most the months of one establishment.  The number
+    of tasks grows with the records, as each task sorts all its months.
     """
     columns = [*QUARTER_KEY, "received_at", "naics", "OWN_CODE", "CNTY", "M1EMP", "M2EMP", "M3EMP"]
     records = current_quarter_versions(quarters.where(usable_quarter()), columns=columns)
     records = records.withColumn("start", F.col("YEAR") * 12 + (F.col("Quarter") - 1) * 3)
+    records = spread(records, quarters.count(), *ESTABLISHMENT)
     establishment = Window.partitionBy(*ESTABLISHMENT)
     following = F.lead("start").over(establishment.orderBy("start"))
     own_end = F.col("start") + 2

@@ -46,6 +46,16 @@ PRIVATE = "5"
 TOTAL_OWNERSHIP = "0"
 
 
+#: Rows of one establishment after another that a task sorts or adds up at once, about.
+TASK_ROWS = 250_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, which comes from ``rows`` rows, partitioned by ``keys`` so that more rows give more tasks, not larger ones."""
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-rows // TASK_ROWS)), *keys)
+
+
 def usable_quarter(quarter: str = "Quarter") -> F.Column:
     return F.col(quarter).isin(1, 2, 3, 4)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from jobcells.operators import forecast, monthly, national, placement, proprietors
+from jobcells.operators import forecast, monthly, national, payroll, placement, proprietors
 from jobcells.sources.tables import ESTABLISHMENT_QUARTERS, INDUSTRY_TREE
 
 LISTING = "year int, county_fips string, own_code string, naics6_code string, avg_emp_annual double"
@@ -59,6 +59,13 @@ def test_gaps_of_24_months_are_filled_and_longer_ones_are_not(spark):
     assert len(open_gap) == 3 + 1
 
 
+def test_more_records_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(payroll, "TASK_ROWS", 1)
+    quarters = quarter_rows(spark, *[(2000 + i // 4, i % 4 + 1, "001", (1.0, 1.0, 1.0), 1) for i in range(23)])
+    plan = monthly.establishment_months(quarters)._jdf.queryExecution().executedPlan().toString()
+    assert ", 23), REPARTITION_BY_NUM" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_unplaced_jobs_follow_the_placed_ones_and_none_are_lost(spark):
     rows = [
         (2022, "001", "5", "111110", 30.0), (2022, "003", "5", "111110", 10.0), (2022, "003", "5", "221110", 10.0),
