@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobcells.operators.payroll import PRIVATE, QUARTER_KEY, usable_quarter
+from jobcells.operators.payroll import PRIVATE, QUARTER_KEY, spread, usable_quarter
 
 #: Sums of changes are rounded to this many places, so that what cancels out leaves exactly 0.
 PLACES = 6
@@ -50,13 +50,13 @@ def job_flows(listing: DataFrame, areas: DataFrame) -> DataFrame:
 
     Each establishment year counts in its own year and, as what came before, in
     the next one, so the years meet in a ``groupBy`` instead of a self join.
-    Rows are shuffled once, by establishment; both sums over an establishment
-    reuse that.
+    Rows are shuffled once, by establishment, to more tasks the more there are;
+    both sums over an establishment reuse that.
     """
     private = listing.where(F.col("own_code") == PRIVATE).select("year", "seasid", "county_fips", "sector_code", "avg_emp_annual")
     years = {r[0] for r in private.select("year").distinct().collect()}  # a few dozen
     compared = sorted(y for y in years if y - 1 in years)
-    placed = private.repartition("seasid").join(areas, "county_fips")
+    placed = spread(private, listing.count(), "seasid").join(areas, "county_fips")
     member = ["area_type", "area_id", "sector_code", "seasid"]
     jobs = placed.groupBy(*member, "year").agg(F.coalesce(F.sum("avg_emp_annual"), F.lit(0.0)).alias("jobs"))
     none = F.lit(0.0)

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from jobcells.operators import disclosure, dynamics, forecast, frames
+from jobcells.operators import disclosure, dynamics, forecast, frames, payroll
 from jobcells.sources import files, ingest
 
 QUARTERS = (
@@ -123,3 +123,10 @@ def test_releases_name_their_industry_code_by_edition(spark):
     for wrong in (old.drop("NAICS2002_CODE"), old.selectExpr("*", "ST as NAICS2007_CODE")):
         with pytest.raises(ValueError, match="industry code"):
             ingest.stack_vintages({2003: wrong})
+
+
+def test_flows_of_more_rows_are_worked_out_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(payroll, "TASK_ROWS", 1)
+    listing = spark.createDataFrame([(2020 + i % 2, f"e{i}", "001", "11", "5", 1.0) for i in range(23)], LISTING)
+    areas = spark.createDataFrame([("001", "state", "s")], "county_fips string, area_type string, area_id string")
+    assert ", 23), REPARTITION_BY_NUM" in dynamics.job_flows(listing, areas)._jdf.queryExecution().executedPlan().toString()
