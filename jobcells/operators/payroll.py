@@ -199,6 +199,23 @@ def stack_establishment_eras(
     return quarterly_years.unionByName(legacy_years).distinct()
 
 
+def digest_names(quarters: DataFrame, legacy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both eras with a digest of the names and address in place of them, for results that show neither.
+
+    Establishment years that differ only there stay different, but the text is neither shuffled nor stored.
+    """
+    def digest(*columns) -> F.Column:
+        return F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in columns])
+
+    none, places = F.lit(None).cast("string"), ["PL_CITY", "PL_STATE", "PL_ZIP"]
+    quarterly = digest("LGLNM", "TRDNM", F.concat_ws(", ", "PL_ADD1", "PL_ADD2"), *places)
+    yearly = digest("lglname", "trdname", "pl_add1", "pl_city", "pl_state", "pl_zip")
+    return (
+        quarters.withColumns({"LGLNM": quarterly} | dict.fromkeys(["TRDNM", "PL_ADD1", "PL_ADD2", *places], none)),
+        legacy.withColumns({"lglname": yearly, "pl_add1": F.lit("")} | dict.fromkeys(["trdname", "pl_city", "pl_state", "pl_zip"], none)),
+    )
+
+
 def industry_editions(tree: DataFrame) -> list[int]:
     """Edition years of the industry tree (a handful of values; collected once)."""
     return sorted(r[0] for r in tree.select("naics_year").distinct().collect())

@@ -158,10 +158,10 @@ def compare_vintages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT
     """
     from jobcells.operators import quality
 
-    current = EstimatesRun(spark, tables_dir)
+    current = EstimatesRun(spark, tables_dir, names=False)
     landed = current.tables.establishment_quarters
     prior_rows = landed.where(F.col("received_at") <= F.lit(cutoff).cast("timestamp"))
-    prior = EstimatesRun(spark, tables_dir, quarters=prior_rows)
+    prior = EstimatesRun(spark, tables_dir, quarters=prior_rows, names=False)
     return quality.compare_releases(current.release(), prior.release(), ["year", "area_id", "ind_code"], "jobs")
 
 

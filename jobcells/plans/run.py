@@ -28,6 +28,7 @@ class EstimatesRun:
     a stopped run, or leave it out for a fresh folder under the session's
     checkpoint directory.  ``quarters`` replaces the landed quarterly records
     (for example a cutoff-filtered copy) while the other tables stay whole.
+    Without ``names`` the establishment listing has no names and addresses.
     """
 
     def __init__(
@@ -37,12 +38,14 @@ class EstimatesRun:
         work_dir: str | None = None,
         quarters: DataFrame | None = None,
         resume: bool = True,
+        names: bool = True,
     ):
         self.spark = spark
         self.tables = Landed(spark, tables_dir)
         self.work_dir = work_dir or new_work_dir(spark, "estimates")
         self._quarters = quarters
         self.resume = resume
+        self.names = names
         self._built: dict[str, DataFrame] = {}
 
     def _stage(self, name: str, build, partition_by=()) -> DataFrame:
@@ -63,10 +66,11 @@ class EstimatesRun:
 
     # payroll ------------------------------------------------------------------------------
     def establishment_years(self) -> DataFrame:
-        t = self.tables
+        eras = self.quarters, self.tables.legacy_establishments
+        if not self.names:
+            eras = payroll.digest_names(*eras)
         return self._stage(
-            "establishment_years",
-            lambda: payroll.establishment_years(self.quarters, t.legacy_establishments, t.industry_tree, self.editions),
+            "establishment_years", lambda: payroll.establishment_years(*eras, self.tables.industry_tree, self.editions)
         )
 
     def ownership_cells(self) -> DataFrame:

@@ -266,3 +266,16 @@ def test_flag_counts_skip_nulls(spark):
     membership = spark.createDataFrame([(f"00{i}", "state", "59000") for i in (1, 2, 3)], "county_fips string, area_type string, area_id string")
     out = proprietors.nonemployer_area_rollup(rows, membership).first()
     assert out["f_prop"] == 2 and out["prop"] == 3
+
+
+def test_digests_keep_establishments_apart_that_differ_in_name_only(spark):
+    from jobcells.operators import payroll
+    from jobcells.sources.tables import ESTABLISHMENT_QUARTERS, LEGACY_ESTABLISHMENTS
+
+    row = dict.fromkeys(LEGACY_ESTABLISHMENTS.fieldNames()) | {"year": 2000, "equisesakey": "1", "own_code": "5", "avg_emp": 2.0}
+    rows = [tuple((row | {"lglname": name}).values()) for name in ("One", "Two", "Two")]
+    eras = spark.createDataFrame([], ESTABLISHMENT_QUARTERS), spark.createDataFrame(rows, LEGACY_ESTABLISHMENTS)
+    quarters, legacy = payroll.digest_names(*eras)
+    listing = payroll.stack_establishment_eras(payroll.annualize_quarters(quarters), payroll.legacy_establishment_years(legacy))
+    assert [r.avg_emp_annual for r in listing.collect()] == [2.0, 2.0]
+    assert dict(listing.dtypes)["lglname"] == "bigint"
