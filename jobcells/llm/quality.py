@@ -14,9 +14,9 @@ shape like other rare ones.
 
 Trigram counts are sharded by their middle word.  A trigram, its context and its
 last two words then lie in one shard, which works out their probabilities alone.
-The model grows with the corpus, so no task holds it whole: documents send the
-trigrams of their texts to the shards and get back what each shard adds to their
-loss.
+The model grows with the corpus, so no task holds it whole: blocks of texts send
+their trigrams to the shards and get back what each shard adds to the texts'
+losses.  Nor does a task hold the known words, only their 64-bit digests.
 
 A document is kept when its perplexity is at most ``QUANTILE`` of those of its
 language's trusted documents, held out of the training, times ``MARGIN``.  The
@@ -35,7 +35,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import xxhash
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +49,8 @@ MIN_COUNT = 2
 LEAST_SHARDS = 16
 SHARD_WORDS = 4_000_000
 MILLION = 1_000_000
+#: Bits of the map of trusted ids, eight megabytes.
+ID_BITS = 1 << 26
 ACCURACY = 10_000
 QUANTILE = 0.99
 MARGIN = 1.25
@@ -57,35 +60,92 @@ BITS = 21
 WORD = (1 << BITS) - 1
 PAIR = (1 << 2 * BITS) - 1
 CACHED_WORDS = 300_000
-#: Words looked up at once, from as many texts as have them.
-SCORED_WORDS = 1 << 18
+#: Words in a block of texts, about.
+BLOCK_WORDS = 1 << 18
 
 
-class Symbols(dict):
-    """The symbol of a word: its own for a known word, else that of its shape."""
+def _shape(word: str) -> int:
+    case = 2 if len(word) > 1 and word.isupper() else int(word[0].isupper())
+    last = word[-1]
+    ending = 0 if last.isalnum() else 1 if last in ",;:" else 2 if last in ".!?" and word[-2:-1].isalnum() else 3
+    return FIRST_SHAPE + (case * 4 + ending) * 3 + (len(word) > 4) + (len(word) > 9)
 
-    def __init__(self, known: list[str]):
-        super().__init__(zip(known, range(FIRST_WORD, FIRST_WORD + len(known)), strict=True))
-        self._known = dict(self)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= len(self._known) + CACHED_WORDS:
+class Symbols(dict):
+    """The symbols of the words met last: a known word has its own, another one that of its shape."""
+
+    def __init__(self, known: np.ndarray):
+        """``known`` holds the digests of the known words in the order of their symbols."""
+        super().__init__()
+        self._order = np.argsort(known)
+        self._digests = known[self._order]
+
+    def learn(self, words: set[str]) -> None:
+        """Make sure that all of the words are here."""
+        new = list(words - self.keys())
+        if len(self) + len(new) > CACHED_WORDS:
             self.clear()
-            self.update(self._known)
-        case = 2 if len(word) > 1 and word.isupper() else int(word[0].isupper())
-        last = word[-1]
-        ending = 0 if last.isalnum() else 1 if last in ",;:" else 2 if last in ".!?" and word[-2:-1].isalnum() else 3
-        shape = self[word] = FIRST_SHAPE + (case * 4 + ending) * 3 + (len(word) > 4) + (len(word) > 9)
-        return shape
-
-    def of(self, text: str | None) -> np.ndarray:
-        """Symbols of the text between two edges on the left and one on the right."""
-        words = text.split() if text else []
+            new = list(words)
+        digest = xxhash.xxh64_intdigest
+        digests = np.fromiter((digest(w.encode(), 42) for w in new), np.uint64, len(new)).view(np.int64)
+        at = np.searchsorted(self._digests, digests)
+        known = at < len(self._digests)
+        known[known] = self._digests[at[known]] == digests[known]
+        symbols = np.zeros(len(new), dtype=np.int64)
+        symbols[known] = FIRST_WORD + self._order[at[known]]
+        self.update((w, symbol or _shape(w)) for w, symbol in zip(new, symbols.tolist(), strict=True))
+
+    def trigrams(self, words: list[str]) -> np.ndarray:
+        """Keys of the trigrams of a text between two edges on the left and one on the right."""
         codes = np.array([EDGE, EDGE, *map(self.__getitem__, words), EDGE], dtype=np.int64)
-        if len(words) > 1:
-            same = np.fromiter(map(str.__eq__, words, words[1:]), dtype=bool, count=len(words) - 1)
-            codes[3:-1][same] = REPEAT
-        return codes
+        alike = np.flatnonzero(codes[3:-1] == codes[2:-2]).tolist()
+        codes[[i + 3 for i in alike if words[i] == words[i + 1]]] = REPEAT
+        return codes[:-2] << 2 * BITS | codes[1:-1] << BITS | codes[2:]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The batches in blocks of about ``BLOCK_WORDS`` words, with the trigrams of every text."""
+    symbols = Symbols(known)
+    for batch in batches:
+        held, first, waiting = [], 0, 0
+        for row, text in enumerate(batch["text"], 1):
+            held.append((text.as_py() or "").split())
+            waiting += len(held[-1])
+            if row == batch.num_rows or waiting >= BLOCK_WORDS:
+                symbols.learn(set().union(*held))
+                yield batch.slice(first, row - first), [symbols.trigrams(words) for words in held]
+                held, first, waiting = [], row, 0
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones, and so on, which compress better."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal length, compressed."""
+    return b"".join([len(columns[0]).to_bytes(8, "little"), pa.compress(b"".join(map(_planes, columns)), "zstd", asbytes=True)])
+
+
+def _unpacked(data: bytes, columns: int) -> list[np.ndarray]:
+    size = 8 * int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], size * columns, "zstd", asbytes=True)
+    return [_from_planes(planes[i * size : (i + 1) * size]) for i in range(columns)]
+
+
+def _by_shard(keys: np.ndarray, other: np.ndarray, count: int) -> Iterator[tuple[int, bytes]]:
+    """For each shard its trigrams, in their order, packed with the ``other`` column."""
+    shard = (keys >> BITS & WORD) % count
+    order = np.argsort(shard, kind="stable")
+    shard, keys, other = shard[order], keys[order], other[order]
+    cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
+    for start, end in zip(cuts, cuts[1:]):
+        if start < end:
+            yield int(shard[start]), _packed(keys[start:end], np.diff(other[start:end], prepend=0))
 
 
 def _discounts(times: dict[int, int]) -> np.ndarray:
@@ -137,6 +197,7 @@ class Shard:
             logs = np.round(np.maximum(np.log(numbers), -32), places)
             self._tables.append((np.append(keys, np.iinfo(np.int64).max), np.append(logs, 0.0)))
         self._one = np.log(one)
+        del self.keys, self.n, self.pairs, self.pair, self.pair_n, self.contexts, self.context
 
     def logs(self, keys: np.ndarray) -> np.ndarray:
         """The log probability of the last word of every trigram."""
@@ -152,25 +213,22 @@ class Shard:
         return p
 
 
-def _longs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of a column of packed ones, and where those of each row start."""
-    rows = column.to_pylist()
-    sizes = np.array([len(x) // 8 for x in rows], dtype=np.int64)
-    return np.frombuffer(b"".join(rows), np.int64), sizes.cumsum() - sizes
+def _counted(keys: bytes | None, n: bytes | None) -> Shard:
+    return Shard(_from_planes(keys or b"").cumsum(), _from_planes(n or b""))
 
 
 class Model:
     """Losses of texts by counted trigrams, which stay in their shards."""
 
     def __init__(self, known: Broadcast, rare: int, shards: DataFrame, count: int):
-        """``shards`` holds the counted trigrams, ``(shard, keys, n)``; ``rare`` is the number of different unknown words."""
+        """``shards`` holds the counted trigrams, ``(shard, keys, n)``, as gaps between sorted keys; ``rare`` is the number of different unknown words."""
         self._known, self._shards, self._count = known, shards, count
         symbols = FIRST_WORD + len(known.value)
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for keys, n in zip(batch["keys"], batch["n"], strict=True):
-                    for order, item, found in Shard(np.frombuffer(keys.as_py(), np.int64), np.frombuffer(n.as_py(), np.int64)).summary():
+                    for order, item, found in _counted(keys.as_py(), n.as_py()).summary():
                         columns = [np.full(len(item), order), item, found]
                         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["order", "item", "n"])
 
@@ -190,71 +248,87 @@ class Model:
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """``digest, n_words, perplexity`` for every different text of ``texts (digest, text)``.
 
-        The trigrams of a text go to the shards of their middle words, which
-        add up their losses.  A shard's counts come before what is asked of
-        it, so a task holds one shard and one batch at a time.  Copies of a
-        text add their losses and their words alike, so the mean stays.
-        Losses are whole millionths, whose sum is the same in any order.
+        The trigrams of a block of texts go to the shards of their middle
+        words, which add up the losses of each text.  A shard's counts come
+        before what is asked of it, so a task holds one shard and one batch
+        at a time.  Copies of a text add their losses and their words alike,
+        so the mean stays.  Losses are whole millionths, whose sum is the same
+        in any order.
         """
         known, count, one, off, unknown = self._known, self._count, self._one, self._off, self._unknown
 
         def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            symbols = Symbols(known.value)
-            for batch in batches:
-                digests, held, first, waiting = batch["digest"].to_numpy(), [], 0, 0
-                for row, text in enumerate(batch["text"], 1):
-                    held.append(symbols.of(text.as_py()))
-                    waiting += len(held[-1])
-                    if row == batch.num_rows or waiting >= SCORED_WORDS:
-                        keys = np.concatenate([_trigrams(x) for x in held])
-                        sizes = np.array([len(x) - 2 for x in held])
-                        place = np.repeat(np.arange(len(held)) * count, sizes) + (keys >> BITS & WORD) % count
-                        order = np.argsort(place, kind="stable")
-                        places, starts = np.unique(place[order], return_index=True)
-                        ends = pa.py_buffer(np.append(starts, len(keys)).astype(np.int32) * np.int32(8))
-                        packed = pa.Array.from_buffers(pa.binary(), len(places), [None, ends, pa.py_buffer(keys[order])])
-                        columns = [places % count, digests[first:row][places // count], sizes[places // count] - 1]
-                        yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in columns), packed], ["shard", "digest", "n_words", "keys"])
-                        held, first, waiting = [], row, 0
+            number = TaskContext.get().partitionId() << 32
+            for block, texts in _blocks(batches, known.value):
+                text = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+                shards, keys = zip(*_by_shard(np.concatenate(texts), text, count), strict=True)
+                digests = [_packed(block["digest"].to_numpy()), *[None] * (len(keys) - 1)]
+                columns = [pa.array(shards, pa.int64()), pa.array([number] * len(keys), pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "digests", "keys"])
+                number += 1
 
         def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, shard = None, None
             for batch in batches:
-                numbers = batch["shard"].to_numpy()
-                cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
-                for start, end in zip(cuts, cuts[1:]):
-                    rows = batch.slice(start, end - start)
-                    if numbers[start] != held:
-                        held, counted = numbers[start], rows["n"][0].as_py()
-                        keys = rows["keys"][0].as_py() if counted is not None else b""
-                        shard = Shard(np.frombuffer(keys, np.int64), np.frombuffer(counted or b"", np.int64))
+                losses = []
+                for number, keys, n in zip(*(batch[x] for x in ("shard", "keys", "n")), strict=True):
+                    number, keys, n = number.as_py(), keys.as_py(), n.as_py()
+                    if number != held:
+                        shard = None  # before the next one is there
+                        held, shard = number, _counted(keys if n is not None else None, n)
                         shard.prepare(one.value, off)
-                        rows = rows.slice(int(counted is not None))
-                    if rows.num_rows:
-                        keys, starts = _longs(rows["keys"])
-                        last = keys & WORD
-                        loss = unknown * ((last >= REPEAT) & (last < FIRST_WORD)) - shard.logs(keys)
-                        loss = np.add.reduceat(np.round(loss * MILLION).astype(np.int64), starts)
-                        size = np.diff(np.append(starts, len(keys)))
-                        yield pa.RecordBatch.from_arrays([rows["digest"], rows["n_words"], pa.array(loss), pa.array(size)], ["digest", "n_words", "loss", "size"])
-
-        questions = texts.mapInArrow(asked, "shard long, digest long, n_words long, keys binary")
+                    if n is not None:
+                        losses.append(None)
+                        continue
+                    keys, text = _unpacked(keys, 2)
+                    last, text = keys & WORD, text.cumsum()
+                    loss = unknown * ((last >= REPEAT) & (last < FIRST_WORD)) - shard.logs(keys)
+                    starts = np.flatnonzero(np.diff(text, prepend=-1))
+                    loss = np.add.reduceat(np.round(loss * MILLION).astype(np.int64), starts)
+                    losses.append(_packed(text[starts], loss, np.diff(np.append(starts, len(text)))))
+                out = pa.RecordBatch.from_arrays([batch["block"], batch["digests"], pa.array(losses, pa.binary())], ["block", "digests", "losses"])
+                yield out.filter(out["losses"].is_valid())
+
+        def added(rows: pa.Table) -> pa.Table:
+            digests = next(_unpacked(x, 1)[0] for x in rows["digests"].to_pylist() if x is not None)
+            losses, sizes = np.zeros((2, len(digests)), dtype=np.int64)
+            for row in rows["losses"]:
+                text, loss, size = _unpacked(row.as_py(), 3)
+                losses[text] += loss
+                sizes[text] += size
+            return pa.table([pa.array(x) for x in (digests, losses, sizes)], ["digest", "loss", "size"])
+
+        questions = texts.mapInArrow(asked, "shard long, block long, digests binary, keys binary")
         both = questions.unionByName(self._shards, allowMissingColumns=True).repartition(count, "shard")
         both = both.sortWithinPartitions("shard", F.col("n").isNull())
-        answers = both.mapInArrow(answered, "digest long, n_words long, loss long, size long")
-        return answers.groupBy("digest").agg(
-            F.max("n_words").alias("n_words"), F.exp(F.sum("loss") / F.sum("size") / MILLION).alias("perplexity")
+        answers = both.mapInArrow(answered, "block long, digests binary, losses binary")
+        sums = answers.groupBy("block").applyInArrow(added, "digest long, loss long, size long")
+        return sums.groupBy("digest").agg(
+            (F.max("size") - 1).alias("n_words"), F.exp(F.sum("loss") / F.sum("size") / MILLION).alias("perplexity")
         )
 
 
-def _trigrams(codes: np.ndarray) -> np.ndarray:
-    return codes[:-2] << 2 * BITS | codes[1:-1] << BITS | codes[2:]
+def _trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The ``text`` of every row of ``docs`` whose id is in ``trusted``.
+
+    A join by id would shuffle the texts.  Every task gets a bitmap of the
+    trusted ids' digests instead, and writes the rows that pass it.  A join of
+    ids alone then finds those that passed by chance.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    bucket, place = F.bitmap_bucket_number(bit).alias("_bucket"), F.bitmap_bit_position(bit).alias("_place")
+    bits = trusted.select(bucket, place).groupBy("_bucket").agg(F.bitmap_construct_agg("_place").alias("_bits"))
+    is_set = "cast(conv(hex(substring(_bits, cast(_place div 8 as int) + 1, 1)), 16, 10) as int) >> cast(_place % 8 as int) & 1 = 1"
+    passed = docs.where("doc_id is not null").select("doc_id", "text", bucket, place).join(F.broadcast(bits), "_bucket")
+    passed = staged(passed.where(is_set).select("doc_id", "text"), "trusted-texts", compression="zstd")
+    others = staged(passed.select("doc_id").join(trusted, "doc_id", "left_anti").distinct(), "passed-by-chance")
+    return passed.join(others, "doc_id", "left_anti").select("text")
 
 
 def fit(docs: DataFrame, trusted: DataFrame) -> Model:
     """The model of all documents whose ids are in ``trusted``."""
     spark = docs.sparkSession
-    texts = staged(docs.join(trusted, "doc_id", "left_semi").select("text"), "trusted-texts")
+    texts = _trusted_texts(docs, trusted)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,27 +337,25 @@ def fit(docs: DataFrame, trusted: DataFrame) -> Model:
 
     words = staged(texts.mapInArrow(split, "w string, n long").groupBy("w").agg(F.sum("n").alias("n")), "trusted-words")
     common = words.where(F.col("n") >= MIN_COUNT).orderBy(F.desc("n"), "w").limit(WORD - FIRST_WORD)
-    known = common.select("w").toArrow()["w"].to_pylist()
+    known = common.select(F.xxhash64("w").alias("digest")).toArrow()["digest"].to_numpy()
     different, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     shared = spark.sparkContext.broadcast(known)
     count = max(LEAST_SHARDS, total // SHARD_WORDS)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = Symbols(shared.value)
-        for batch in batches:
-            texts = [_trigrams(symbols.of(text.as_py())) for text in batch["text"]]
-            keys, n = np.unique(np.concatenate([np.empty(0, np.int64), *texts]), return_counts=True)
-            shard = (keys >> BITS & WORD) % count
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (shard, keys, n)], ["shard", "key", "n"])
+        for _, texts in _blocks(batches, shared.value):
+            shards, keys = zip(*_by_shard(*np.unique(np.concatenate(texts), return_counts=True), count), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array(keys, pa.binary())], ["shard", "keys"])
 
     def gathered(rows: pa.Table) -> pa.Table:
-        keys, at = np.unique(rows["key"].to_numpy(), return_inverse=True)
-        n = np.bincount(at, rows["n"].to_numpy()).astype(np.int64)
-        columns = {"shard": [rows["shard"][0].as_py()], "keys": [keys.tobytes()], "n": [n.tobytes()]}
+        parts = [_unpacked(x.as_py(), 2) for x in rows["keys"]]
+        keys, at = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([x.cumsum() for _, x in parts])).astype(np.int64)
+        columns = {"shard": [rows["shard"][0].as_py()], "keys": [_planes(np.diff(keys, prepend=0))], "n": [_planes(n)]}
         return pa.table(columns, pa.schema([("shard", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())]))
 
-    shards = texts.mapInArrow(listed, "shard long, key long, n long").groupBy("shard").applyInArrow(gathered, "shard long, keys binary, n binary")
-    return Model(shared, different - len(known), staged(shards, "trigrams"), count)
+    shards = texts.mapInArrow(listed, "shard long, keys binary").groupBy("shard").applyInArrow(gathered, "shard long, keys binary, n binary")
+    return Model(shared, different - len(known), staged(shards, "trigrams", compression="zstd"), count)
 
 
 def _digest() -> Column:
