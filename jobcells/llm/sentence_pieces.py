@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,6 +35,8 @@ SPACE = "▁"
 NORMAL, BYTE, UNIGRAM = 1, 6, 1  # kinds of pieces and of models in the file format
 CACHED_WORDS = 600_000
 CACHED_PAIRS = 1_000_000
+#: Rows decoded at once.
+DECODED_ROWS = 256
 
 
 class PieceTransducer(dict):
@@ -55,9 +58,10 @@ class PieceTransducer(dict):
         self.longest: dict[str, int] = {}  # length of the longest piece with these last two characters
         for piece in self.pieces:
             self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 1))
-        self.surface = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in model.pieces]
+        surface = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in model.pieces]
         for value, i in self.bytes.items():
-            self.surface[i] = bytes([value])
+            surface[i] = bytes([value])
+        self.surface = pa.array(surface, pa.large_binary())
         self.names = [p.piece for p in model.pieces]
         self.pairs: dict[int, bool] = {}
 
@@ -126,7 +130,20 @@ class PieceTransducer(dict):
         return b"".join(map(self.__getitem__, words))
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.surface.__getitem__, ids))[1:].decode(errors="replace")
+        return self.texts(pa.array([ids], pa.list_(pa.int32())))[0]
+
+    def texts(self, rows: pa.ListArray) -> list[str]:
+        """The text that the ids of each row spell; an empty one for a null."""
+        texts = []
+        for at in range(0, len(rows), DECODED_ROWS):
+            part = rows.slice(at, DECODED_ROWS)
+            spelled = self.surface.take(part.flatten())
+            _, starts, data = spelled.buffers()
+            sizes = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+            cuts = np.frombuffer(starts, np.int64)[np.append(0, sizes.cumsum())].tolist()
+            data = memoryview(data) if data else b""
+            texts += [str(data[start + 1 : end], "utf-8", "replace") for start, end in zip(cuts, cuts[1:])]
+        return texts
 
 
 @lru_cache(maxsize=2)
@@ -156,7 +173,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = transducer(model)
         for batch in batches:
-            texts = pa.array([pieces.decode(x.as_py() or []) for x in batch["ids"]], pa.string())
+            texts = pa.array(pieces.texts(batch["ids"]), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(decoded, T.StructType([*encoded.schema, T.StructField("text", T.StringType())]))
