@@ -46,8 +46,8 @@ from jobcells.llm.common import read_documents, staged
 #: Rarer words of the trusted text stand for the unknown ones.
 MIN_COUNT = 2
 #: The trigrams are counted in at least so many shards, with one for about so many trusted words.
-LEAST_SHARDS = 16
-SHARD_WORDS = 4_000_000
+LEAST_SHARDS = 64
+SHARD_WORDS = 2_000_000
 MILLION = 1_000_000
 #: Bits of the map of trusted ids, eight megabytes.
 ID_BITS = 1 << 26
@@ -170,12 +170,14 @@ def _found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Shard:
-    """The counted trigrams ``a b c`` of some middle words, their pairs ``b c`` and their contexts ``a b``."""
+    """The counted trigrams ``a b c`` of some middle words, sorted, their pairs ``b c`` and their contexts ``a b``."""
 
     def __init__(self, keys: np.ndarray, n: np.ndarray):
         self.keys, self.n = keys, n
         self.pairs, self.pair, self.pair_n = np.unique(keys & PAIR, return_inverse=True, return_counts=True)
-        self.contexts, self.context = np.unique(keys >> BITS, return_inverse=True)
+        contexts = keys >> BITS  # in order, as the keys are
+        first = np.diff(contexts, prepend=-1) != 0
+        self.contexts, self.context = contexts[first], first.cumsum() - 1
 
     def summary(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Numbers of pairs by last word, and how many pairs and trigrams have each small count."""
