@@ -16,7 +16,9 @@ Trigram counts are sharded by their middle word.  A trigram, its context and its
 last two words then lie in one shard, which works out their probabilities alone.
 The model grows with the corpus, so no task holds it whole: blocks of texts send
 their trigrams to the shards and get back what each shard adds to the texts'
-losses.  Nor does a task hold the known words, only their 64-bit digests.
+losses.  Every task does hold a bounded outline of the model, which answers for
+the commonest trigrams and tells which words of the others the shards need not
+see.  Nor does a task hold the known words, only their 64-bit digests.
 
 A document is kept when its perplexity is at most ``QUANTILE`` of those of its
 language's trusted documents, held out of the training, times ``MARGIN``.  The
@@ -31,7 +33,7 @@ repeated results.  An empty table gives an empty result.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +61,12 @@ EDGE, REPEAT, FIRST_SHAPE, FIRST_WORD = 0, 1, 2, 38
 BITS = 21
 WORD = (1 << BITS) - 1
 PAIR = (1 << 2 * BITS) - 1
+#: Bits of a text's number in its block.
+TEXT = (1 << 32) - 1
 CACHED_WORDS = 300_000
+#: The outline has the probabilities of so many trigrams, and so many bits for the model's pairs, at most.
+COMMON_TRIGRAMS = 1 << 18
+PAIR_BITS = 1 << 29
 #: Words in a block of texts, about.
 BLOCK_WORDS = 1 << 18
 
@@ -71,6 +78,11 @@ def _shape(word: str) -> int:
     return FIRST_SHAPE + (case * 4 + ending) * 3 + (len(word) > 4) + (len(word) > 9)
 
 
+def _digests(words: Collection[str]) -> np.ndarray:
+    digest = xxhash.xxh64_intdigest
+    return np.fromiter((digest(w.encode(), 42) for w in words), np.uint64, len(words)).view(np.int64)
+
+
 class Symbols(dict):
     """The symbols of the words met last: a known word has its own, another one that of its shape."""
 
@@ -86,8 +98,7 @@ class Symbols(dict):
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
             new = list(words)
-        digest = xxhash.xxh64_intdigest
-        digests = np.fromiter((digest(w.encode(), 42) for w in new), np.uint64, len(new)).view(np.int64)
+        digests = _digests(new)
         at = np.searchsorted(self._digests, digests)
         known = at < len(self._digests)
         known[known] = self._digests[at[known]] == digests[known]
@@ -137,15 +148,23 @@ def _unpacked(data: bytes, columns: int) -> list[np.ndarray]:
     return [_from_planes(planes[i * size : (i + 1) * size]) for i in range(columns)]
 
 
-def _by_shard(keys: np.ndarray, other: np.ndarray, count: int) -> Iterator[tuple[int, bytes]]:
-    """For each shard its trigrams, in their order, packed with the ``other`` column."""
-    shard = (keys >> BITS & WORD) % count
-    order = np.argsort(shard, kind="stable")
-    shard, keys, other = shard[order], keys[order], other[order]
+def _by_shard(places: np.ndarray, others: np.ndarray, count: int) -> Iterator[tuple[int, bytes]]:
+    """For each shard its rows, sorted and packed; a place has the middle word in bits 32 to 55."""
+    shard = (places >> 32 & WORD) % count
+    order = np.lexsort((places, shard))
+    shard, places, others = shard[order], places[order], others[order]
     cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
     for start, end in zip(cuts, cuts[1:]):
         if start < end:
-            yield int(shard[start]), _packed(keys[start:end], np.diff(other[start:end], prepend=0))
+            yield int(shard[start]), _packed(np.diff(places[start:end], prepend=0), others[start:end])
+
+
+def _words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return keys >> 2 * BITS, keys >> BITS & WORD, keys & WORD
+
+
+def _trigrams(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return first << 2 * BITS | middle << BITS | last
 
 
 def _discounts(times: dict[int, int]) -> np.ndarray:
@@ -198,7 +217,8 @@ class Shard:
         for places, (keys, numbers) in zip((3, 3, 3, 6), tables, strict=True):
             logs = np.round(np.maximum(np.log(numbers), -32), places)
             self._tables.append((np.append(keys, np.iinfo(np.int64).max), np.append(logs, 0.0)))
-        self._one = np.log(one)
+        self._one = np.append(np.log(one), 0.0)  # the last one is for a word left out
+        self._times = self.n
         del self.keys, self.n, self.pairs, self.pair, self.pair_n, self.contexts, self.context
 
     def logs(self, keys: np.ndarray) -> np.ndarray:
@@ -215,8 +235,87 @@ class Shard:
         return p
 
 
-def _counted(keys: bytes | None, n: bytes | None) -> Shard:
-    return Shard(_from_planes(keys or b"").cumsum(), _from_planes(n or b""))
+    def outline(self, trigrams: int, bits: int) -> tuple[bytes, bytes, bytes]:
+        """Of the prepared shard: its commonest trigrams, what its middle words leave over, and a bitmap of its pairs."""
+        (threes, three), (pairs, _), _, (middles, rest_one) = self._tables
+        common = np.sort(np.argsort(-self._times, kind="stable")[:trigrams])
+        is_set = np.zeros(bits, dtype=bool)
+        is_set[_bit(pairs[:-1], bits)] = True
+        numbers = [np.round(x * MILLION).astype(np.int64) for x in (three[common], rest_one[:-1])]
+        pairs = pa.compress(np.packbits(is_set).tobytes(), "zstd", asbytes=True)
+        return _packed(np.diff(threes[common], prepend=0), numbers[0]), _packed(np.diff(middles[:-1], prepend=0), numbers[1]), pairs
+
+
+def _bit(pairs: np.ndarray, bits: int) -> np.ndarray:
+    """Each pair's place in the bitmap of its first word's shard."""
+    mixed = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return (mixed % np.uint64(bits)).astype(np.int64)
+
+
+class Outline:
+    """What every task knows of the model: a bounded part, whatever the corpus."""
+
+    def __init__(self, shards: list[dict], one: np.ndarray, unknown: float, count: int, bits: int):
+        """``shards`` has the packed outline of every shard, ``one`` the probability of every symbol."""
+        keys, logs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        self._one, self._rest = np.log(one), np.zeros(len(one))
+        self._pairs = np.zeros((count, bits // 8), dtype=np.uint8)
+        for row in shards:
+            gaps, numbers = _unpacked(row["trigrams"], 2)
+            keys.append(gaps.cumsum())
+            logs.append(numbers)
+            gaps, numbers = _unpacked(row["middles"], 2)
+            self._rest[gaps.cumsum()] = numbers / MILLION
+            self._pairs[row["shard"]] = np.frombuffer(pa.decompress(row["pairs"], bits // 8, "zstd", asbytes=True), np.uint8)
+        keys, logs = np.concatenate(keys), np.concatenate(logs)
+        order = np.argsort(keys)
+        self._keys, self._logs = np.append(keys[order], np.iinfo(np.int64).max), np.append(logs[order] / MILLION, 0.0)
+        self._unknown, self._count, self._bits = unknown, count, bits
+
+    def _has(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether the pairs may be in the model; those that are not there seldom pass."""
+        bit = _bit(pairs, self._bits)
+        return self._pairs[(pairs >> BITS) % self._count, bit >> 3] << (bit & 7) & 128 != 0
+
+    def answer(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The trigrams' losses as far as they are known here, their kinds, and the trigrams to ask the shards for.
+
+        The first word matters only if the model has it before the middle one,
+        the last only if it has it after that.  A word that does not matter
+        becomes the symbol after all others.  The kind's bits tell whether the
+        first and the last word are left; a trigram with neither is answered.
+        """
+        first, middle, last = _words(keys)
+        at, common = _found(self._keys, keys)
+        before = ~common & (self._has(keys >> BITS) | (keys >> BITS == 0))  # no text has the two edges as a pair's end
+        after = ~common & self._has(keys & PAIR)
+        logs = np.where(common, self._logs[at], self._one[last] + np.where(before, 0.0, self._rest[middle]))
+        loss = np.where(after, 0, _losses(logs, last, self._unknown))
+        nothing = len(self._one)
+        return loss, before * 2 + after, _trigrams(np.where(before, first, nothing), middle, np.where(after, last, nothing))
+
+
+def _losses(logs: np.ndarray, last: np.ndarray, unknown: float) -> np.ndarray:
+    """Losses in millionths; a symbol that stands for many words shares its probability among them."""
+    return np.round((unknown * ((last >= REPEAT) & (last < FIRST_WORD)) - logs) * MILLION).astype(np.int64)
+
+
+def _counted(keys: bytes, n: bytes) -> Shard:
+    return Shard(_from_planes(keys).cumsum(), _from_planes(n))
+
+
+def _listed(keys: np.ndarray, n: np.ndarray, count: int) -> Iterator[tuple[int, bytes]]:
+    """For each shard its counted trigrams, packed."""
+    first, middle, last = _words(keys)
+    return _by_shard(middle << 32 | first, n << 24 | last, count)
+
+
+def _merged(lists: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted trigrams of packed lists, and their counts."""
+    parts = [_unpacked(x, 2) for x in lists]
+    places, others = (np.concatenate([np.zeros(0, np.int64), *x]) for x in ([x.cumsum() for x, _ in parts], [x for _, x in parts]))
+    keys, at = np.unique(_trigrams(places & WORD, places >> 32, others & WORD), return_inverse=True)
+    return keys, np.bincount(at, others >> 24).astype(np.int64)
 
 
 class Model:
@@ -244,8 +343,26 @@ class Model:
         if single.any():
             p, rest = _shares(single, np.zeros_like(single), _discounts({i: int((single == i).sum()) for i in range(1, 5)}))
             one = p + rest[0] / symbols
-        self._one = shards.sparkSession.sparkContext.broadcast(one)  # a number for each symbol
+        context = shards.sparkSession.sparkContext
+        self._one = context.broadcast(one)  # a number for each symbol
         self._unknown = np.log(max(rare, 1))
+        pairs = sum(single.tolist())
+        bits = min(PAIR_BITS, max(16 * pairs, 1 << 16)) // count // 8 * 8 + 8
+        self._bits, self._outlines = bits, context.broadcast(self._outlined(bits))
+
+    def _outlined(self, bits: int) -> list[dict]:
+        """The packed outline of every shard, with ``bits`` for its pairs."""
+        one, off, trigrams = self._one, self._off, COMMON_TRIGRAMS // self._count
+
+        def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, keys, n in zip(*(batch[x] for x in ("shard", "keys", "n")), strict=True):
+                    shard = _counted(keys.as_py(), n.as_py())
+                    shard.prepare(one.value, off)
+                    columns = [pa.array([number.as_py()], pa.int64()), *(pa.array([x], pa.binary()) for x in shard.outline(trigrams, bits))]
+                    yield pa.RecordBatch.from_arrays(columns, ["shard", "trigrams", "middles", "pairs"])
+
+        return self._shards.mapInArrow(outlined, "shard long, trigrams binary, middles binary, pairs binary").toArrow().to_pylist()
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """``digest, n_words, perplexity`` for every different text of ``texts (digest, text)``.
@@ -258,52 +375,67 @@ class Model:
         in any order.
         """
         known, count, one, off, unknown = self._known, self._count, self._one, self._off, self._unknown
+        outlines, bits = self._outlines, self._bits
 
         def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = TaskContext.get().partitionId() << 32
+            outline = Outline(outlines.value, one.value, unknown, count, bits)
             for block, texts in _blocks(batches, known.value):
-                text = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-                shards, keys = zip(*_by_shard(np.concatenate(texts), text, count), strict=True)
-                digests = [_packed(block["digest"].to_numpy()), *[None] * (len(keys) - 1)]
-                columns = [pa.array(shards, pa.int64()), pa.array([number] * len(keys), pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "digests", "keys"])
+                sizes = np.array([len(x) for x in texts])
+                text = np.repeat(np.arange(len(texts)), sizes)
+                loss, kind, keys = outline.answer(np.concatenate(texts))
+                loss = np.add.reduceat(loss, sizes.cumsum() - sizes)
+                left = kind > 0
+                first, middle, last = _words(keys[left])
+                parts = list(_by_shard(kind[left] << 56 | middle << 32 | text[left], first << 24 | last, count))
+                shards, keys = zip(*(parts or [(number % count, _packed(text[:0], text[:0]))]), strict=True)
+                own = [_packed(block["digest"].to_numpy(), loss, sizes), *[None] * (len(keys) - 1)]
+                columns = [pa.array(shards, pa.int64()), pa.array([number] * len(keys), pa.int64()), pa.array(own, pa.binary()), pa.array(keys, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "own", "keys"])
                 number += 1
 
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for keys, n in zip(batch["keys"], batch["n"], strict=True):
+                    for shard, counts in _listed(_from_planes(keys.as_py()).cumsum(), _from_planes(n.as_py()), count):
+                        yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([counts], pa.binary())], ["shard", "counts"])
+
         def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, shard = None, None
             for batch in batches:
                 losses = []
-                for number, keys, n in zip(*(batch[x] for x in ("shard", "keys", "n")), strict=True):
-                    number, keys, n = number.as_py(), keys.as_py(), n.as_py()
+                for number, keys, counts in zip(*(batch[x] for x in ("shard", "keys", "counts")), strict=True):
+                    number, keys, counts = number.as_py(), keys.as_py(), counts.as_py()
                     if number != held:
                         shard = None  # before the next one is there
-                        held, shard = number, _counted(keys if n is not None else None, n)
+                        held, shard = number, Shard(*_merged([counts] if counts else []))
                         shard.prepare(one.value, off)
-                    if n is not None:
+                    if counts is not None:
                         losses.append(None)
                         continue
-                    keys, text = _unpacked(keys, 2)
-                    last, text = keys & WORD, text.cumsum()
-                    loss = unknown * ((last >= REPEAT) & (last < FIRST_WORD)) - shard.logs(keys)
-                    starts = np.flatnonzero(np.diff(text, prepend=-1))
-                    loss = np.add.reduceat(np.round(loss * MILLION).astype(np.int64), starts)
-                    losses.append(_packed(text[starts], loss, np.diff(np.append(starts, len(text)))))
-                out = pa.RecordBatch.from_arrays([batch["block"], batch["digests"], pa.array(losses, pa.binary())], ["block", "digests", "losses"])
+                    places, others = _unpacked(keys, 2)
+                    places, last = places.cumsum(), others & WORD
+                    logs = shard.logs(_trigrams(others >> 24, places >> 32 & WORD, last))
+                    loss = np.zeros((places & TEXT).max(initial=-1) + 1, dtype=np.int64)
+                    np.add.at(loss, places & TEXT, _losses(logs, last, unknown))
+                    text = np.flatnonzero(loss)
+                    losses.append(_packed(np.diff(text, prepend=0), loss[text]))
+                out = pa.RecordBatch.from_arrays([batch["block"], batch["own"], pa.array(losses, pa.binary())], ["block", "own", "losses"])
                 yield out.filter(out["losses"].is_valid())
 
         def added(rows: pa.Table) -> pa.Table:
-            digests = next(_unpacked(x, 1)[0] for x in rows["digests"].to_pylist() if x is not None)
-            losses, sizes = np.zeros((2, len(digests)), dtype=np.int64)
+            digests, losses, sizes = next(_unpacked(x, 3) for x in rows["own"].to_pylist() if x is not None)
+            losses = losses.copy()
             for row in rows["losses"]:
-                text, loss, size = _unpacked(row.as_py(), 3)
-                losses[text] += loss
-                sizes[text] += size
+                text, loss = _unpacked(row.as_py(), 2)
+                losses[text.cumsum()] += loss
             return pa.table([pa.array(x) for x in (digests, losses, sizes)], ["digest", "loss", "size"])
 
-        questions = texts.mapInArrow(asked, "shard long, block long, digests binary, keys binary")
-        both = questions.unionByName(self._shards, allowMissingColumns=True).repartition(count, "shard")
-        both = both.sortWithinPartitions("shard", F.col("n").isNull())
-        answers = both.mapInArrow(answered, "block long, digests binary, losses binary")
+        questions = texts.mapInArrow(asked, "shard long, block long, own binary, keys binary")
+        counts = self._shards.mapInArrow(packed, "shard long, counts binary")
+        both = questions.unionByName(counts, allowMissingColumns=True).repartition(count, "shard")
+        both = both.sortWithinPartitions("shard", F.col("counts").isNull())
+        answers = both.mapInArrow(answered, "block long, own binary, losses binary")
         sums = answers.groupBy("block").applyInArrow(added, "digest long, loss long, size long")
         return sums.groupBy("digest").agg(
             (F.max("size") - 1).alias("n_words"), F.exp(F.sum("loss") / F.sum("size") / MILLION).alias("perplexity")
@@ -335,24 +467,22 @@ def fit(docs: DataFrame, trusted: DataFrame) -> Model:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter(w for text in batch["text"] for w in (text.as_py() or "").split())
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["w", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(_digests(counts)), pa.array(list(counts.values()), pa.int64())], ["digest", "n"])
 
-    words = staged(texts.mapInArrow(split, "w string, n long").groupBy("w").agg(F.sum("n").alias("n")), "trusted-words")
-    common = words.where(F.col("n") >= MIN_COUNT).orderBy(F.desc("n"), "w").limit(WORD - FIRST_WORD)
-    known = common.select(F.xxhash64("w").alias("digest")).toArrow()["digest"].to_numpy()
+    words = staged(texts.mapInArrow(split, "digest long, n long").groupBy("digest").agg(F.sum("n").alias("n")), "trusted-words")
+    common = words.where(F.col("n") >= MIN_COUNT).orderBy(F.desc("n"), "digest").limit(WORD - FIRST_WORD)
+    known = common.select("digest").toArrow()["digest"].to_numpy()
     different, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     shared = spark.sparkContext.broadcast(known)
     count = max(LEAST_SHARDS, total // SHARD_WORDS)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _blocks(batches, shared.value):
-            shards, keys = zip(*_by_shard(*np.unique(np.concatenate(texts), return_counts=True), count), strict=True)
+            shards, keys = zip(*_listed(*np.unique(np.concatenate(texts), return_counts=True), count), strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array(keys, pa.binary())], ["shard", "keys"])
 
     def gathered(rows: pa.Table) -> pa.Table:
-        parts = [_unpacked(x.as_py(), 2) for x in rows["keys"]]
-        keys, at = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([x.cumsum() for _, x in parts])).astype(np.int64)
+        keys, n = _merged(rows["keys"].to_pylist())
         columns = {"shard": [rows["shard"][0].as_py()], "keys": [_planes(np.diff(keys, prepend=0))], "n": [_planes(n)]}
         return pa.table(columns, pa.schema([("shard", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())]))
 
